@@ -63,7 +63,7 @@ def valid_email(c: Column) -> Column:
 def parse_date(c: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """First layout that parses wins; text that fits none becomes null."""
     trimmed = F.trim(c)
-    return F.coalesce(*[F.try_to_date(trimmed, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(trimmed, fmt) for fmt in formats])
 
 
 def mask_digits(c: Column, keep_last: int = 2) -> Column:
