@@ -298,18 +298,18 @@ def run_attendance_dedupe_stream(spark: SparkSession, base_dir: str, work: str,
                                  max_files: int | None = None) -> str:
     """Append each distinct full attendance row once. Copies share every
     value, so a batch is checked only against the stored rows of its own
-    record dates (a pruned read), and replays add nothing."""
+    record months (a pruned read), and replays add nothing."""
     out = f"{work}/attendances_distinct"
 
     def write(batch: DataFrame, batch_id: int):
-        rows = batch.dropDuplicates().withColumn("recorded_date", F.to_date("recorded_at"))
+        rows = batch.dropDuplicates().withColumn("recorded_month", F.trunc("recorded_at", "month"))
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(out)
         if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-            dates = [r[0] for r in rows.select("recorded_date").distinct().collect()]
-            stored = spark.read.parquet(out).filter(F.col("recorded_date").isin(dates))
+            months = [r[0] for r in rows.select("recorded_month").distinct().collect()]
+            stored = spark.read.parquet(out).filter(F.col("recorded_month").isin(months))
             rows = rows.exceptAll(stored.select(*rows.columns)).dropDuplicates()
-        rows.checkpoint(eager=True).write.mode("append").partitionBy("recorded_date").parquet(out)
+        rows.checkpoint(eager=True).write.mode("append").partitionBy("recorded_month").parquet(out)
 
     _run(read_stream(spark, base_dir, "attendances", max_files).writeStream.foreachBatch(write),
          f"{work}/checkpoint")
