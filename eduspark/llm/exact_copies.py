@@ -66,10 +66,11 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 def _groups(maybe: DataFrame) -> DataFrame:
     """Per digest the row that stays and the number of rows. Lengths are grouped
-    first, so that the smallest id is taken among the longest texts only."""
-    return (maybe.groupBy("sha", "n").agg(F.min("doc_id").alias("id"), F.count("*").alias("c"))
-            .groupBy("sha").agg(F.max_by(F.struct("id"), "n")["id"].alias("keep_id"),
-                                F.sum("c").alias("group_size")))
+    first, so that the smallest id is taken among the longest texts only. The
+    result is written, so that a join with it can split a group of many rows."""
+    longest = maybe.groupBy("sha", "n").agg(F.min("doc_id").alias("id"), F.count("*").alias("c"))
+    return stored(longest.groupBy("sha").agg(F.max_by(F.struct("id"), "n")["id"].alias("keep_id"),
+                                             F.sum("c").alias("group_size")), "copy-groups")
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
