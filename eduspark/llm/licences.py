@@ -2,8 +2,8 @@
 
 Text and template are word sequences. Words that occur once in both anchor the
 alignment; the longest run of anchors in the same order stays, and the gaps
-between them are aligned in the same way. The share of template words that
-align is the coverage."""
+between them are aligned in the same way. The coverage is the share of aligned
+words in the template, or in its place in the text where that is longer."""
 
 from __future__ import annotations
 
@@ -86,9 +86,11 @@ def _best_notice(words: np.ndarray, templates: dict[str, list[int]]) -> tuple |
         for at in np.unique(np.concatenate([places[w] for w in rarest[:spare + 1]])).tolist():
             low = max(0, at - reach)
             pairs = patience(words[low:at + reach + 1].tolist(), template)
-            coverage = len(pairs) / len(template)
+            if not pairs:
+                continue
+            first, last = pairs[0][0] + low, pairs[-1][0] + low
+            coverage = len(pairs) / max(len(template), last - first + 1)
             if coverage >= COVERED and (best is None or (len(pairs), coverage) > best[0]):
-                first, last = pairs[0][0] + low, pairs[-1][0] + low
                 best = (len(pairs), coverage), name, first, last - first + 1
     return best and (best[1], best[0][1], best[2], best[3])
 
