@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from .stored import stored
 
 #: Buckets for hashed byte pairs, and labelled texts used for training at most.
-FEATURES, SAMPLE = 4096, 4000
+FEATURES, SAMPLE = 4096, 2000
 #: Gradient steps at most, and the relative miss at which the fit is final.
 MAX_STEPS, TOLERANCE = 25, 1e-4
 _WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -35,7 +35,7 @@ def _features(text: bytes) -> np.ndarray:
         part = raw[at:at + (1 << 20) + 1].astype("u2")
         counts += np.bincount((part[:-1] * np.uint16(40503) + part[1:] * np.uint16(30011)) >> np.uint16(4),
                               minlength=FEATURES)
-    return np.sqrt(counts / counts.sum())
+    return np.sqrt(counts / counts.sum()).astype("f4")
 
 
 def _tokens(text: bytes) -> int:
@@ -59,15 +59,18 @@ class DomainModel:
 
 
 def train_domains(labelled: DataFrame, sample: int = SAMPLE) -> DomainModel:
-    """Train on at most ``sample`` rows of ``labelled`` (text, domain), drawn by
-    the hash of their text. Rows with a null text or domain are left out;
+    """Train on at most ``sample`` texts of ``labelled`` (text, domain), drawn by
+    their hash; copies count once. Rows with a null text or domain are left out;
     without any row there is a single domain named ``all``."""
-    rows = (labelled.select("text", F.col("domain").cast("string").alias("domain")).dropna()
-            .orderBy(F.xxhash64("text"), "domain").limit(sample).toPandas())
+    known = labelled.select("text", F.col("domain").cast("string").alias("domain"),
+                            F.xxhash64("text").alias("h")).dropna()
+    last = known.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    rows = known.where(F.col("h") <= F.lit(last)).groupBy("h").agg(
+        F.min(F.struct("domain", "text")).alias("r")).select("r.*").toPandas().sort_values(["domain", "text"])
     names = sorted(set(rows["domain"])) or ["all"]
-    x = np.array([_features(t.encode()) for t in rows["text"]]).reshape(len(rows), FEATURES)
-    y = (rows["domain"].to_numpy()[:, None] == np.array(names)).astype("f8")
-    weights, prior = np.zeros((FEATURES, len(names))), np.zeros(len(names))
+    x = np.array([_features(t.encode()) for t in rows["text"]], "f4").reshape(len(rows), FEATURES)
+    y = (rows["domain"].to_numpy()[:, None] == np.array(names)).astype("f4")
+    weights, prior = np.zeros((FEATURES, len(names)), "f4"), np.zeros(len(names), "f4")
     for _ in range(200 if len(names) > 1 else 0):
         score = np.exp(x @ weights + prior)
         error = (y - score / score.sum(axis=1, keepdims=True)) / len(x)
