@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,33 +122,31 @@ def audit_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return e.select("id", "event_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def _is_sensitive(name: str) -> bool:
-    low = name.lower()
-    return any(t in low for t in SENSITIVE_TERMS)
+NAMES_SECRET = re.compile("|".join(SENSITIVE_TERMS), re.IGNORECASE)
+MASK = "[REDACTED]"
 
 
-def _has_term(value: str) -> bool:
-    low = value.lower()
-    return any(t in low for t in SENSITIVE_TERMS)
+class _Fields(list):
+    """The key-value pairs of a JSON object, in order and with repeated keys."""
 
 
-def _redact(obj):
-    if isinstance(obj, dict):
-        out = {}
-        for k, v in obj.items():
-            if _is_sensitive(str(k)):
-                if isinstance(v, str) and v != "":
-                    out[k] = "sha256:" + hashlib.sha256(v.encode("utf-8")).hexdigest()[:16] + "..."
-                else:
-                    out[k] = "[REDACTED]"
-            else:
-                out[k] = _redact(v)
-        return out
-    if isinstance(obj, list):
-        return [_redact(v) for v in obj]
-    if isinstance(obj, str) and _has_term(obj):
-        return "[REDACTED]"
-    return obj
+def _masked(value) -> str:
+    """What stands for the value of a secret key: a short digest of a text, so
+    that equal secrets can be told apart from others, or the mask."""
+    if isinstance(value, str) and value:
+        return f"sha256:{hashlib.sha256(value.encode()).hexdigest()[:16]}..."
+    return MASK
+
+
+def _safe_json(value) -> str:
+    """Compact JSON of a parsed value without its secrets."""
+    if isinstance(value, _Fields):
+        fields = ((k, json.dumps(_masked(v), ensure_ascii=False) if NAMES_SECRET.search(k) else _safe_json(v))
+                  for k, v in value)
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{text}" for k, text in fields) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_safe_json, value)) + "]"
+    return json.dumps(MASK if isinstance(value, str) and NAMES_SECRET.search(value) else value, ensure_ascii=False)
 
 
 def redact_text(details: str | None) -> str | None:
@@ -155,10 +154,9 @@ def redact_text(details: str | None) -> str | None:
     if details is None:
         return None
     try:
-        parsed = json.loads(details)
-    except ValueError:
-        return "[REDACTED]" if _has_term(details) else details
-    return json.dumps(_redact(parsed), ensure_ascii=False, separators=(",", ":"))
+        return _safe_json(json.loads(details, object_pairs_hook=_Fields))
+    except (ValueError, RecursionError):
+        return MASK if NAMES_SECRET.search(details) else details
 
 
 @F.pandas_udf(T.StringType())

@@ -36,7 +36,8 @@ def performance_key_metrics(spark: SparkSession, base_dir: str, academic_year: s
     return res.agg(
         F.countDistinct("student_id").alias("students"),
         F.round(F.avg("pct"), 2).alias("avg_score"),
-        F.round(F.count_if(F.col("pct") >= grading.PASS_MARK) * 100.0 / F.count("pct"), 2).alias("pass_rate"),
+        F.round(F.try_divide(F.count_if(F.col("pct") >= grading.PASS_MARK) * 100.0, F.count("pct")), 2)
+        .alias("pass_rate"),
         F.countDistinct("school_id").alias("schools"),
         F.countDistinct("assessment_id").alias("assessments"))
 
@@ -127,21 +128,27 @@ def class_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def school_performance_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per school and year: average score, pass rate, attendance rate and the
-    change of the average over the school's previous year with results."""
+    change of the average over the school's previous year with results. Years
+    with attendance only are kept."""
     t = Tables(spark, base_dir)
     year = F.expr("try_cast(substring(academic_year, 1, 4) AS INT)")
     res = (_results(spark, base_dir).filter(F.col("school_id").isNotNull())
            .withColumn("year", year)
            .groupBy("school_id", "year").agg(
                F.avg("pct").alias("avg_score"),
-               (F.count_if(F.col("pct") >= grading.PASS_MARK) * 100.0 / F.count("pct")).alias("pass_rate")))
+               F.try_divide(F.count_if(F.col("pct") >= grading.PASS_MARK) * 100.0, F.count("pct"))
+               .alias("pass_rate")))
     att = (latest_attendance(t.attendances).filter(F.col("school_id").isNotNull())
            .withColumn("year", year)
            .groupBy("school_id", "year")
-           .agg((F.count_if(F.col("is_present")) * 100.0 / F.count("is_present")).alias("attendance_rate")))
+           .agg(F.try_divide(F.count_if(F.col("is_present")) * 100.0, F.count("is_present"))
+                .alias("attendance_rate")))
     from pyspark.sql import Window
-    prev = F.lag("avg_score").over(Window.partitionBy("school_id").orderBy("year"))
-    return (res.join(att, ["school_id", "year"], "left")
+    before = Window.partitionBy("school_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last("avg_score", ignorenulls=True).over(before)
+    return (res.unionByName(att, allowMissingColumns=True)
+               .groupBy("school_id", "year").agg(*(F.max(c).alias(c) for c in (
+                   "avg_score", "pass_rate", "attendance_rate")))
                .select("school_id", "year", "avg_score", "pass_rate", "attendance_rate",
                        (F.col("avg_score") - prev).alias("improvement")))
 
@@ -149,8 +156,8 @@ def school_performance_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def division_subject_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean percentage per canonical school division and subject."""
     sch = canonical_schools(Tables(spark, base_dir).schools).select("school_id", "division")
-    res = _results(spark, base_dir).filter(F.col("pct").isNotNull() & F.col("subject_id").isNotNull())
-    return (res.join(sch, "school_id").filter(F.col("division").isNotNull())
+    res = _results(spark, base_dir).filter(F.col("pct").isNotNull())
+    return (res.join(sch, "school_id")
                .groupBy("division", "subject_id").agg(F.avg("pct").alias("avg_score"),
                                                       F.count(F.lit(1)).alias("n")))
 

@@ -299,14 +299,14 @@ def nightly_incremental_extract(spark: SparkSession, base_dir: str,
 
 def run_nightly_extract(spark: SparkSession, base_dir: str, staging_dir: str, as_of: str) -> dict:
     """Append the night's rows (all source columns) to the staging tables,
-    one partition per run date: rerunning a date replaces its partition, and
-    the dates present tell a restarted schedule where to resume."""
+    one partition per run: repeating a run replaces its partition, and the runs
+    present tell a restarted schedule where to resume."""
     t = Tables(spark, base_dir)
     end = F.lit(as_of).cast("timestamp_ntz")
     stu = t.students.filter((F.col("created_at") >= end - F.expr("INTERVAL 1 DAY")) & (F.col("created_at") < end))
     res = t.assessment_results.filter(
         (F.col("recorded_at") >= end - F.expr("INTERVAL 7 DAYS")) & (F.col("recorded_at") < end))
-    run_date = as_of[:10]
+    run_date = as_of
     sinks.append_batch(stu, f"{staging_dir}/students", "extract_date", run_date)
     sinks.append_batch(res, f"{staging_dir}/assessment_results", "extract_date", run_date)
     return {"extract_date": run_date}

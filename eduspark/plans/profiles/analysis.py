@@ -70,7 +70,8 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     aggs = []
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.corr(a, b).alias(f"r{i}"), F.count_if(both).alias(f"n{i}")]
+        spread = F.stddev_pop(F.when(both, F.col(a))) * F.stddev_pop(F.when(both, F.col(b)))
+        aggs += [F.try_divide(F.covar_pop(a, b), spread).alias(f"r{i}"), F.count_if(both).alias(f"n{i}")]
     wide = p.agg(*aggs)
     rows = F.explode(F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                         F.col(f"r{i}").alias("r"), F.col(f"n{i}").alias("n"))
@@ -291,10 +292,10 @@ def subject_trend_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     fit = yearly.groupBy("metric").agg(F.count(F.lit(1)).alias("years"), F.regr_slope("m", x).alias("slope"),
                                        F.regr_r2("m", x).alias("r2"))
     df = F.col("years") - 2
-    t = F.sqrt(F.col("r2") * df / (F.lit(1.0) - F.col("r2")))
+    t = F.sqrt(F.coalesce(F.try_divide(F.col("r2") * df, F.lit(1.0) - F.col("r2")), F.lit(0.0)))
     pv = (F.when(F.col("years") < 3, F.lit(None).cast("double"))
            .when(F.col("r2") >= 1.0, F.lit(0.0))
-           .otherwise(p_value_col("t", t, df.cast("double"))))
+           .otherwise(p_value_col("t", t, F.greatest(df, F.lit(1)).cast("double"))))
     return (fit.withColumn("p_value", pv)
                .withColumn("significant", F.col("p_value") < 0.05)
                .select("metric", "years", "slope", "r2", "p_value", "significant"))

@@ -29,10 +29,10 @@ def save_partitioned(df: DataFrame, table: str, partition_col: str = "month") ->
 
     Only the partitions that occur in ``df`` are rewritten; the others are
     left as they are. Rows are clustered by partition before the write so each
-    task writes few files."""
+    task writes few files; adaptive execution splits a large partition."""
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    ordered = df.repartition(partition_col).sortWithinPartitions(partition_col)
+    ordered = df.hint("rebalance", partition_col)
     if not table_exists(spark, table):
         ordered.write.format("parquet").partitionBy(partition_col).saveAsTable(table)
     else:
@@ -48,8 +48,9 @@ def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame, key:
     Only affected partitions are read and rewritten: the partitions of the
     updates and the partitions that hold their keys today. The merged
     partitions are staged (written out) before they replace the originals, so
-    the table is never read and overwritten by the same job. Returns the
-    affected partition values."""
+    the table is never read and overwritten by the same job. Rows without a
+    partition value form a partition of their own, and a partition that loses
+    its last row is dropped. Returns the affected partition values."""
     if not table_exists(spark, table):
         save_partitioned(updates, table, partition_col)
         return updates.select(partition_col).distinct()
@@ -58,7 +59,8 @@ def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame, key:
                     .select(partition_col).distinct())
     affected = updates.select(partition_col).distinct().union(moved).distinct()
     affected = affected.checkpoint(eager=True)
-    keep = (current.join(affected, partition_col, "left_semi")
+    same = current[partition_col].eqNullSafe(affected[partition_col])
+    keep = (current.join(affected, same, "left_semi")
                    .join(updates.select(key), key, "left_anti"))
     merged = keep.unionByName(updates.select(*current.columns))
     if stage_dir is None:
@@ -66,7 +68,12 @@ def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame, key:
     else:
         merged.write.mode("error").parquet(stage_dir)
         merged = spark.read.parquet(stage_dir)
+    filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
     save_partitioned(merged, table, partition_col)
+    for value, in affected.collect():
+        if value not in filled:
+            spec = "null" if value is None else f"'{value}'"
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = {spec})")
     return affected
 
 

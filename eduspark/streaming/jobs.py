@@ -148,21 +148,22 @@ def _new_rows_only(spark: SparkSession, batch: DataFrame, out: str, key: str, pa
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return fresh
     parts = [r[0] for r in fresh.select(part).distinct().collect()]
-    stored = spark.read.parquet(out).filter(F.col(part).isin(parts)).select(key)
+    stored = spark.read.schema(batch.schema).parquet(out).filter(F.col(part).isin(parts)).select(key)
     return fresh.join(stored, key, "left_anti")
 
 
 def run_log_parse_stream(spark: SparkSession, base_dir: str, work: str) -> dict:
     """Parse container log lines from a stream into a day-partitioned table,
     routing error lines to an alert table as well. Lines already stored (a
-    line delivered twice, or a replayed batch) are not written again."""
+    line delivered twice, or a replayed batch) are not written again; each table
+    is checked on its own, so a stop between the two writes loses nothing."""
     out, alerts = f"{work}/parsed", f"{work}/error_alerts"
 
     def write(batch: DataFrame, batch_id: int):
-        rows = _new_rows_only(spark, parse_log_lines(batch).select(*PARSED_COLUMNS), out, "log_id", "log_date")
-        rows = rows.checkpoint(eager=True)
-        rows.write.mode("append").partitionBy("log_date").parquet(out)
-        rows.filter("is_error").write.mode("append").partitionBy("log_date").parquet(alerts)
+        rows = parse_log_lines(batch).select(*PARSED_COLUMNS).checkpoint(eager=True)
+        for part, path in ((rows.filter("is_error"), alerts), (rows, out)):
+            new = _new_rows_only(spark, part, path, "log_id", "log_date")
+            new.hint("rebalance", "log_date").write.mode("append").partitionBy("log_date").parquet(path)
 
     _run(read_stream(spark, base_dir, "app_logs").writeStream.foreachBatch(write), f"{work}/checkpoint")
     return {"parsed": out, "alerts": alerts}
@@ -268,7 +269,7 @@ def run_attendance_upsert_stream(spark: SparkSession, base_dir: str, work: str,
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(fact)
         if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-            stored = spark.read.parquet(fact)
+            stored = spark.read.parquet(fact).filter(F.col("attendance_id").isNotNull())
             ids = new.select("attendance_id").distinct()
             old = stored.join(ids, "attendance_id", "left_semi").select(*FACT_STATE_COLUMNS)
             months = new.select("month").union(old.select("month")).distinct()
@@ -276,6 +277,9 @@ def run_attendance_upsert_stream(spark: SparkSession, base_dir: str, work: str,
                          .join(ids, "attendance_id", "left_anti").select(*FACT_STATE_COLUMNS))
             merged = _latest_attendance_rows(new.unionByName(old)).select(*FACT_STATE_COLUMNS)
             result = untouched.unionByName(merged)
+            # A month that lost its last row is overwritten with a row without id.
+            emptied = months.join(result.select("month").distinct(), "month", "left_anti")
+            result = result.unionByName(emptied, allowMissingColumns=True).select(*FACT_STATE_COLUMNS)
         else:
             result = _latest_attendance_rows(new).select(*FACT_STATE_COLUMNS)
         # Stage before overwriting partitions that the batch also reads.
@@ -291,7 +295,8 @@ def late_attendance_reprocess(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attendance fact after streaming every record through the upsert job."""
     work = new_work_dir(spark, "attendance-upsert")
     fact = run_attendance_upsert_stream(spark, base_dir, work)
-    return spark.read.parquet(fact).select("attendance_id", "attendance_date", "attendance_status", "month")
+    return (spark.read.parquet(fact).filter(F.col("attendance_id").isNotNull())
+                 .select("attendance_id", "attendance_date", "attendance_status", "month"))
 
 
 def run_attendance_dedupe_stream(spark: SparkSession, base_dir: str, work: str,
