@@ -24,13 +24,17 @@ ENROLLMENT_FIRST_YEAR = 2000
 
 # ------------------------------------------------------------------ students
 
-def clean_students(raw: DataFrame) -> DataFrame:
-    """Current cleaned row per student id (newest created_at; on a tie the
+def current_student_versions(raw: DataFrame) -> DataFrame:
+    """Current raw row per cleaned student id (newest created_at; on a tie the
     row whose full_name sorts first)."""
-    require_columns(raw, REQUIRED_COLUMNS["students"])
     keyed = raw.withColumn("student_id", text.clean_id(F.col("student_id"))).filter(F.col("student_id").isNotNull())
-    cur = latest_per_key(keyed, ["student_id"], [F.col("created_at").desc(), F.col("full_name").asc_nulls_last()])
-    return cur.select(
+    return latest_per_key(keyed, ["student_id"], [F.col("created_at").desc(), F.col("full_name").asc_nulls_last()])
+
+
+def clean_students(raw: DataFrame) -> DataFrame:
+    """Current cleaned row per student id."""
+    require_columns(raw, REQUIRED_COLUMNS["students"])
+    return current_student_versions(raw).select(
         "student_id",
         text.title_case(F.col("full_name")).alias("full_name"),
         codes.canonical_gender(F.col("gender")).alias("gender"),

@@ -2,5 +2,6 @@
 warehouse tests (unique, not null, relationships)."""
 
 from .checks import table_quality_profile, warehouse_tests, RAW_TABLES
+from .consistency import record_consistency_checks
 
-__all__ = ["table_quality_profile", "warehouse_tests", "RAW_TABLES"]
+__all__ = ["table_quality_profile", "warehouse_tests", "RAW_TABLES", "record_consistency_checks"]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, *, sep: str = ",", encoding: str = "UTF-8",
@@ -25,30 +26,16 @@ def read_csv(spark: SparkSession, path: str, schema: str, *, sep: str = ",", enc
     return df
 
 
-def read_csv_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Every ``*.csv`` of a folder as one table, columns matched by header
-    name; fails when the folder holds no CSV file."""
-    df = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-          .option("pathGlobFilter", "*.csv").schema(schema).csv(folder))
-    if not df.inputFiles():
-        raise FileNotFoundError(f"no CSV files in {folder}")
-    return df
-
-
 def read_json_envelope(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
     """Landed API payloads: a JSON list of records, an object with the records
     under ``data`` or ``results``, or a single record object per file."""
-    raw = spark.read.option("wholetext", True).text(path)
-    as_list = F.from_json("value", f"array<{_struct(record_schema)}>")
-    as_env = F.from_json("value", f"struct<data: array<{_struct(record_schema)}>, results: array<{_struct(record_schema)}>>")
-    one = F.from_json("value", _struct(record_schema))
-    recs = F.coalesce(as_list, as_env["data"], as_env["results"], F.array(one))
-    return raw.select(F.explode(recs).alias("r")).select("r.*")
-
-
-def _struct(ddl: str) -> str:
-    fields = [f.strip() for f in ddl.split(",") if f.strip()]
-    return "struct<" + ", ".join(f"{f.split()[0]}: {' '.join(f.split()[1:])}" for f in fields) + ">"
+    record = T.StructType.fromDDL(record_schema)
+    records = T.ArrayType(record)
+    envelope = T.StructType([T.StructField("data", records), T.StructField("results", records)])
+    wrapped = F.from_json("value", envelope)
+    listed = F.when(F.ltrim("value").startswith("["), F.from_json("value", records))
+    found = F.coalesce(listed, wrapped["data"], wrapped["results"], F.array(F.from_json("value", record)))
+    return spark.read.text(path, wholetext=True).select(F.inline(found))
 
 
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str, *, partition_column: str | None = None,

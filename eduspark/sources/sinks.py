@@ -92,7 +92,8 @@ def drop_partitions_before(spark: SparkSession, table: str, cutoff, partition_co
 
 # ----------------------------------------------------------- versioned snapshots
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it names it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -100,7 +101,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, base: str) -> list[int]:
     """Version numbers below ``base`` whose write has been committed."""
-    fs, root = _fs(spark, base)
+    fs, root = file_system(spark, base)
     if not fs.exists(root):
         return []
     out = []

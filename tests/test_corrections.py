@@ -10,7 +10,6 @@ import pytest
 
 from eduspark.plans import audit, dashboard, profiles
 from eduspark.sources import sinks
-from eduspark.sources.schemas import schema_of
 
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
@@ -26,17 +25,6 @@ def test_upsert_keeps_null_months_and_drops_emptied_ones(spark):
     spark.sql(f"DROP TABLE {table}")
 
 
-@pytest.fixture
-def folder(spark, tmp_path):
-    def write(**tables):
-        for name, rows in tables.items():
-            schema = spark.createDataFrame([], schema_of(name)).schema
-            full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
-            spark.createDataFrame(full, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
-        return str(tmp_path)
-    return write
-
-
 def result(key, school, year, marks, subject="SUB1"):
     return {"assessment_result_id": key, "school_id": school, "student_id": f"S{key}", "academic_year": year,
             "subject_id": subject, "marks_obtained": marks and Decimal(marks), "max_marks": 100,
