@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -24,6 +24,8 @@ NUMERIC = [*SUBJECTS, "attendance_rate", "study_hours_per_day", "previous_year_g
            "home_internet", "extracurricular_activities", "teacher_student_ratio", "school_infrastructure_score"]
 CATEGORICAL = ["gender", "socioeconomic_status", "area_type", "institution_type"]
 SEED = 42
+#: Rows among which shuffled values are exchanged, on average.
+PARTNERS = 10_000
 
 
 def _frame(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,35 +69,42 @@ def _fit(train: DataFrame, numeric: list[str], model) -> PipelineModel:
     return Pipeline(stages=[*feature_stages(numeric), model]).fit(train)
 
 
+def _prepared(df: DataFrame, numeric: list[str]) -> DataFrame:
+    """``df`` with its feature vectors, fitted on the training rows, in memory."""
+    stages = Pipeline(stages=feature_stages(numeric)).fit(df.filter(~F.col("is_test")))
+    return stages.transform(df).select("gpa", "dropout_risk", "is_test", "features").persist()
+
+
 def gpa_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out RMSE, MAE and R2 of five GPA regressors."""
-    df = _frame(spark, base_dir).filter(F.col("gpa").isNotNull()).cache()
+    df = _prepared(_frame(spark, base_dir).filter(F.col("gpa").isNotNull()), NUMERIC)
     train, test = df.filter(~F.col("is_test")), df.filter(F.col("is_test"))
+    error = F.col("prediction") - F.col("gpa")
     rows = []
     for name, make in REGRESSORS.items():
-        pred = _fit(train, NUMERIC, make()).transform(test)
-        ev = RegressionEvaluator(labelCol="gpa", predictionCol="prediction")
-        rows.append((name, ev.setMetricName("rmse").evaluate(pred), ev.setMetricName("mae").evaluate(pred),
-                     ev.setMetricName("r2").evaluate(pred)))
+        scores = make().fit(train).transform(test).agg(
+            F.sqrt(F.avg(error * error)), F.avg(F.abs(error)),
+            1 - F.try_divide(F.avg(error * error), F.var_pop("gpa"))).first()
+        rows.append((name, *scores))
+    df.unpersist()
     return spark.createDataFrame(rows, "model string, rmse double, mae double, r2 double")
 
 
 def dropout_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out AUC and confusion counts at threshold 0.5 of three dropout
     classifiers (GPA is a feature here)."""
-    df = _frame(spark, base_dir).withColumn("dropout_risk", F.col("dropout_risk").cast("double")).cache()
+    df = _prepared(_frame(spark, base_dir).withColumn("dropout_risk", F.col("dropout_risk").cast("double")),
+                   [*NUMERIC, "gpa"])
     train, test = df.filter(~F.col("is_test")), df.filter(F.col("is_test"))
-    out = None
+    y, yhat = F.col("dropout_risk") == 1, vector_to_array("probability")[1] >= 0.5
+    rows = []
     for name, make in CLASSIFIERS.items():
-        pred = _fit(train, [*NUMERIC, "gpa"], make()).transform(test)
+        pred = make().fit(train).transform(test)
         auc = BinaryClassificationEvaluator(labelCol="dropout_risk", rawPredictionCol="rawPrediction").evaluate(pred)
-        p1 = vector_to_array("probability")[1]
-        y, yhat = F.col("dropout_risk") == 1, p1 >= 0.5
-        one = pred.agg(F.count_if(y & yhat).alias("tp"), F.count_if(~y & yhat).alias("fp"),
-                       F.count_if(~y & ~yhat).alias("tn"), F.count_if(y & ~yhat).alias("fn"))
-        one = one.select(F.lit(name).alias("model"), F.lit(float(auc)).alias("auc"), "tp", "fp", "tn", "fn")
-        out = one if out is None else out.unionByName(one)
-    return out
+        rows.append((name, float(auc), *pred.agg(F.count_if(y & yhat), F.count_if(~y & yhat),
+                                                 F.count_if(~y & ~yhat), F.count_if(y & ~yhat)).first()))
+    df.unpersist()
+    return spark.createDataFrame(rows, "model string, auc double, tp long, fp long, tn long, fn long")
 
 
 def _risk_models(spark: SparkSession, base_dir: str):
@@ -128,33 +137,36 @@ def save_models(spark: SparkSession, base_dir: str, target: str) -> dict:
     return {"gpa_model": f"{target}/gpa_model", "dropout_model": f"{target}/dropout_model"}
 
 
-def _permute(df: DataFrame, col: str, seed: int, buckets: int = 64) -> DataFrame:
-    """Shuffle one column across rows: rows are dealt into random buckets and
-    values are re-paired at random within each bucket (no global sort)."""
-    b = F.pmod(F.xxhash64("student_id", "academic_year", F.lit(seed)), F.lit(buckets))
-    base = df.withColumn("_b", b)
-    w_row = Window.partitionBy("_b").orderBy("student_id", "academic_year")
-    w_val = Window.partitionBy("_b").orderBy(F.rand(seed))
-    rows = base.withColumn("_i", F.row_number().over(w_row)).drop(col)
-    vals = base.select("_b", F.col(col), F.row_number().over(w_val).alias("_i"))
-    return rows.join(vals, ["_b", "_i"]).drop("_b", "_i")
+def _partnered(rows: DataFrame, repeats: int) -> DataFrame:
+    """Every row ``repeats`` times, each time with the features of another row as
+    ``partner``; in one repeat each row is a partner once. Partners are neighbours
+    in a random order within random groups, whose number follows the row count."""
+    groups = rows.count() // PARTNERS + 1
+    drawn = F.xxhash64("student_id", "academic_year", "repeat", F.lit(SEED))
+    dealt = (rows.select("student_id", "academic_year", "gpa", F.struct(*NUMERIC, *CATEGORICAL).alias("own"))
+             .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+             .withColumn("group", F.pmod(drawn, F.lit(groups))).withColumn("place", F.xxhash64(drawn)))
+    order = Window.partitionBy("repeat", "group").orderBy("place", "student_id", "academic_year")
+    return dealt.select("repeat", "gpa", "own", F.coalesce(
+        F.lead("own").over(order), F.first("own").over(order)).alias("partner"))
 
 
 def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 10) -> DataFrame:
     """Mean and deviation over ``repeats`` of the held-out RMSE increase when
-    one feature is shuffled, for the linear GPA model."""
-    df = _frame(spark, base_dir).filter(F.col("gpa").isNotNull()).cache()
-    train, test = df.filter(~F.col("is_test")), df.filter(F.col("is_test")).cache()
-    model = _fit(train, NUMERIC, REGRESSORS["linear"]())
-    ev = RegressionEvaluator(labelCol="gpa", predictionCol="prediction", metricName="rmse")
-    base = ev.evaluate(model.transform(test))
-    rows = []
-    for feature in NUMERIC + CATEGORICAL:
-        for r in range(repeats):
-            rows.append((feature, r, ev.evaluate(model.transform(_permute(test, feature, SEED + r))) - base))
-    d = spark.createDataFrame(rows, "feature string, repeat int, increase double")
-    return d.groupBy("feature").agg(F.avg("increase").alias("importance_mean"),
-                                    F.stddev_samp("increase").alias("importance_std"))
+    one feature is shuffled, for the linear GPA model. All features and repeats
+    are scored in one job."""
+    df = _frame(spark, base_dir).filter(F.col("gpa").isNotNull())
+    test = df.filter(F.col("is_test"))
+    model = _fit(df.filter(~F.col("is_test")), NUMERIC, REGRESSORS["linear"]())
+    rmse = F.sqrt(F.avg((F.col("prediction") - F.col("gpa")) ** 2))
+    base = model.transform(test).agg(rmse).first()[0]
+    features = NUMERIC + CATEGORICAL
+    swapped = F.array(*(F.struct(F.lit(f).alias("feature"), *(
+        F.col(f"partner.{c}" if c == f else f"own.{c}").alias(c) for c in features)) for f in features))
+    cases = _partnered(test, repeats).select("repeat", "gpa", F.inline(swapped))
+    increase = model.transform(cases).groupBy("feature", "repeat").agg((rmse - F.lit(base)).alias("increase"))
+    return increase.groupBy("feature").agg(F.avg("increase").alias("importance_mean"),
+                                           F.stddev_samp("increase").alias("importance_std"))
 
 
 SEGMENT_LABELS = ["High Achievers", "Above Average", "Below Average", "Struggling"]
