@@ -15,13 +15,20 @@ from ...operators.dedupe import latest_per_key
 from ...operators.rules import Rule, blank, failed, require_columns, split_by_severity
 from ...sources import sinks
 from ...sources.schemas import REQUIRED_COLUMNS
-from ...sources.tables import Tables
+from ...sources.tables import Tables, read_table, table_path
 
 DEFAULT_AS_OF = "2025-01-01"
 STUDENT_AGE_RANGE = (3, 25)
 ENROLLMENT_FIRST_YEAR = 2000
 
 
+def _source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Raw table ``name``. Raises when its files lack a required column, which the
+    declared schema alone would fill with nulls."""
+    require_columns(spark.read.parquet(table_path(base_dir, name)), REQUIRED_COLUMNS[name])
+    return read_table(spark, base_dir, name)
+
+
 # ------------------------------------------------------------------ students
 
 def current_student_versions(raw: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def student_rule_validation(spark: SparkSession, base_dir: str, as_of: str = DEF
 def student_etl_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned, standardised current row per student as loaded into the
     student target."""
-    return clean_students(Tables(spark, base_dir).students)
+    return clean_students(_source(spark, base_dir, "students"))
 
 
 # ------------------------------------------------------------------- schools
@@ -110,7 +117,7 @@ def school_rules() -> list[Rule]:
 def school_etl_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned, standardised row per school as upserted into the school
     target."""
-    return clean_schools(Tables(spark, base_dir).schools)
+    return clean_schools(_source(spark, base_dir, "schools"))
 
 
 # --------------------------------------------------------------- enrollments
@@ -204,7 +211,7 @@ def clean_enrollments(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 def enrollment_etl_load(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Current cleaned enrollment per id as loaded into the enrollment
     target."""
-    return clean_enrollments(Tables(spark, base_dir).enrollments, as_of)
+    return clean_enrollments(_source(spark, base_dir, "enrollments"), as_of)
 
 
 # ------------------------------------------------------------------- upserts

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from eduspark.plans import audit, dashboard, profiles
+from eduspark.plans import audit, dashboard, etl, profiles
 from eduspark.sources import sinks
 
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
@@ -69,3 +69,9 @@ def test_redaction():
         f'{{"password":"sha256:{hashlib.sha256(b"pw-1").hexdigest()[:16]}..."}}'
     assert redact('["my SECRET", "fine"]') == '["[REDACTED]","fine"]'
     assert (redact("{broken secret"), redact("{broken"), redact(None)) == ("[REDACTED]", "{broken", None)
+
+
+def test_loads_stop_when_files_lack_a_required_column(spark, tmp_path):
+    spark.createDataFrame([("1",)], "student_id string").write.parquet(f"{tmp_path}/students.parquet")
+    with pytest.raises(ValueError, match="full_name"):
+        etl.student_etl_load(spark, str(tmp_path))
