@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ...functions import text
 from ...operators.filters import page
+from ...session import new_work_dir
 from ...sources import sinks
 from ...sources.tables import Tables
 
@@ -84,21 +85,26 @@ def _cutoff(as_of: str, retention_days: int) -> Column:
 
 
 def audit_retention_cleanup(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01",
-                            retention_days: int = 365) -> DataFrame:
-    """Events older than the retention period (removed) and the rest (kept),
-    with the cutoff time."""
+                            retention_days: int = 365, target: str | None = None) -> DataFrame:
+    """Write the audit table anew without the events older than the retention
+    period; returns how many were deleted and kept, with the cutoff time. Events
+    without a time are kept."""
     e = _events(spark, base_dir)
-    cutoff = _cutoff(as_of, retention_days)
-    return e.agg(F.count_if(F.col("timestamp") < cutoff).alias("deleted"),
-                 F.count_if(F.col("timestamp") >= cutoff).alias("kept")).withColumn("cutoff", cutoff)
+    target = target or new_work_dir(spark, "audit-events")
+    rewrite_without_expired(e, target, as_of, retention_days)
+    before = e.select(F.lit(False).alias("stays"))
+    after = sinks.read_snapshot(spark, target).select(F.lit(True).alias("stays"))
+    return before.unionByName(after).agg(
+        (F.count_if(~F.col("stays")) - F.count_if("stays")).alias("deleted"),
+        F.count_if("stays").alias("kept")).withColumn("cutoff", _cutoff(as_of, retention_days))
 
 
 def rewrite_without_expired(events: DataFrame, target_base: str, as_of: str = "2025-01-01",
                             retention_days: int = 365) -> str:
     """Commit a new version of the audit table without the expired events;
     readers switch to it atomically once it is complete."""
-    kept = events.filter(F.col("timestamp") >= _cutoff(as_of, retention_days))
-    return sinks.write_snapshot(kept, target_base)
+    expired = F.coalesce(F.col("timestamp") < _cutoff(as_of, retention_days), F.lit(False))
+    return sinks.write_snapshot(events.filter(~expired), target_base)
 
 
 def expected_checksum() -> Column:

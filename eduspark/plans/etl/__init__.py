@@ -6,10 +6,10 @@ from .loads import (assessment_grading_transform, clean_enrollments, clean_schoo
                     enrollment_etl_load, enrollment_quarantine, enrollment_rules, load_enrollment_batch,
                     load_report, nightly_incremental_extract, pii_pseudonymize, run_nightly_extract,
                     school_etl_load, student_etl_load, student_rule_validation, student_rules,
-                    student_upsert_modes, upsert_students, upsert)
+                    student_upsert_modes, upsert_into, upsert)
 
 __all__ = ["assessment_grading_transform", "clean_enrollments", "clean_schools", "clean_students",
            "enrollment_etl_load", "enrollment_quarantine", "enrollment_rules", "load_enrollment_batch",
            "load_report", "nightly_incremental_extract", "pii_pseudonymize", "run_nightly_extract",
            "school_etl_load", "student_etl_load", "student_rule_validation", "student_rules",
-           "student_upsert_modes", "upsert_students", "upsert"]
+           "student_upsert_modes", "upsert_into", "upsert"]

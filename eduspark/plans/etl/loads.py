@@ -3,7 +3,10 @@
 Cleaning is a projection of built-in column functions; picking the current
 record is a per-id top-1; validation is one pass of declarative rules; the
 upsert is a full outer join on the key whose result is written as a new
-committed version of the target."""
+committed version of the target.
+
+Jobs that write take the folder of their target. Without one they load into a
+new folder of the run, as a first load does."""
 
 from __future__ import annotations
 
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from ...functions import codes, grading, text
 from ...operators.dedupe import latest_per_key
 from ...operators.rules import Rule, blank, failed, require_columns, split_by_severity
+from ...session import new_work_dir, work_root
 from ...sources import sinks
 from ...sources.schemas import REQUIRED_COLUMNS
 from ...sources.tables import Tables, read_table, table_path
@@ -38,11 +42,9 @@ def current_student_versions(raw: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["student_id"], [F.col("created_at").desc(), F.col("full_name").asc_nulls_last()])
 
 
-def clean_students(raw: DataFrame) -> DataFrame:
-    """Current cleaned row per student id."""
-    require_columns(raw, REQUIRED_COLUMNS["students"])
-    return current_student_versions(raw).select(
-        "student_id",
+def _cleaned_student() -> list:
+    return [
+        F.col("student_id"),
         text.title_case(F.col("full_name")).alias("full_name"),
         codes.canonical_gender(F.col("gender")).alias("gender"),
         text.parse_date(F.col("date_of_birth")).alias("date_of_birth"),
@@ -51,7 +53,13 @@ def clean_students(raw: DataFrame) -> DataFrame:
         F.initcap(F.trim("upazila")).alias("upazila"),
         text.normalize_phone(F.col("guardian_contact")).alias("guardian_contact"),
         text.valid_email(F.col("email")).alias("email"),
-        F.lit("active").alias("status"))
+        F.lit("active").alias("status")]
+
+
+def clean_students(raw: DataFrame) -> DataFrame:
+    """Current cleaned row per student id."""
+    require_columns(raw, REQUIRED_COLUMNS["students"])
+    return current_student_versions(raw).select(*_cleaned_student())
 
 
 def student_rules(as_of: str = DEFAULT_AS_OF) -> list[Rule]:
@@ -80,10 +88,16 @@ def student_rule_validation(spark: SparkSession, base_dir: str, as_of: str = DEF
         "student_id", "created_at", "errors", "warnings", "blocked")
 
 
-def student_etl_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned, standardised current row per student as loaded into the
-    student target."""
-    return clean_students(_source(spark, base_dir, "students"))
+def student_etl_load(spark: SparkSession, base_dir: str, target: str | None = None,
+                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load the current cleaned row of every student into the student target and
+    return the target. Rows that break a rule are loaded and listed under
+    ``findings``; ``load_report`` gives the counts."""
+    target = target or new_work_dir(spark, "students")
+    raw = _source(spark, base_dir, "students")
+    checked = split_by_severity(current_student_versions(raw), student_rules(as_of))
+    load_checked(checked.select(*_cleaned_student(), *VERDICT), "student_id", target, as_of, raw.count())
+    return sinks.read_snapshot(spark, f"{target}/rows").drop("origin")
 
 
 # ------------------------------------------------------------------- schools
@@ -114,10 +128,15 @@ def school_rules() -> list[Rule]:
     ]
 
 
-def school_etl_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned, standardised row per school as upserted into the school
-    target."""
-    return clean_schools(_source(spark, base_dir, "schools"))
+def school_etl_load(spark: SparkSession, base_dir: str, target: str | None = None,
+                    run: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load the cleaned row of every school into the school target and return
+    the target. Divisions, types and levels outside the known lists are listed
+    under ``findings``; ``load_report`` gives the counts."""
+    target = target or new_work_dir(spark, "schools")
+    raw = _source(spark, base_dir, "schools")
+    load_checked(split_by_severity(clean_schools(raw), school_rules()), "school_id", target, run, raw.count())
+    return sinks.read_snapshot(spark, f"{target}/rows").drop("origin")
 
 
 # --------------------------------------------------------------- enrollments
@@ -165,53 +184,73 @@ def check_enrollments(batch: DataFrame, schools: DataFrame, as_of: str = DEFAULT
 
 
 def enrollment_quarantine(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Every raw enrollment row with the names of the rules it fails; rows
-    failing none are loadable."""
+    """Load the raw enrollments as one batch and return all its rows, those of
+    the target and those in quarantine, with the names of the rules they fail."""
     t = Tables(spark, base_dir)
-    return check_enrollments(t.enrollments, t.schools, as_of).select(
-        "enrollment_id", "updated_at", "failed_rules", "is_valid")
+    work = new_work_dir(spark, "enrollment-batch")
+    target, quarantine = f"{work}/target", f"{work}/quarantine"
+    load_enrollment_batch(spark, t.enrollments, t.schools, target, quarantine, as_of=as_of)
+    loaded = spark.read.parquet(target).withColumn("failed_rules", F.array().cast("array<string>"))
+    rows = loaded.unionByName(spark.read.parquet(quarantine))
+    return rows.select("enrollment_id", "updated_at", "failed_rules", (F.size("failed_rules") == 0).alias("is_valid"))
 
 
 def load_enrollment_batch(spark: SparkSession, batch: DataFrame, schools: DataFrame, target: str,
-                          quarantine: str, *, dry_run: bool = False, as_of: str = DEFAULT_AS_OF) -> dict:
+                          quarantine: str, *, run: str = "1", dry_run: bool = False,
+                          as_of: str = DEFAULT_AS_OF) -> dict:
     """Write loadable rows to ``target`` and rejected rows with their reasons
-    to ``quarantine``; a batch with bad rows does not fail. ``dry_run`` only
-    counts."""
+    to ``quarantine``; a batch with bad rows does not fail. Both are partitioned
+    by ``run``, so a repeated run replaces its own rows. ``dry_run`` only counts."""
+    work_root(spark)
     checked = check_enrollments(batch, schools, as_of).checkpoint(eager=True)
-    counts = checked.groupBy("is_valid").count().collect()
-    report = {"valid": 0, "rejected": 0}
-    for r in counts:
-        report["valid" if r["is_valid"] else "rejected"] = r["count"]
+    counts = {r["is_valid"]: r["count"] for r in checked.groupBy("is_valid").count().collect()}
     if not dry_run:
-        checked.filter("is_valid").drop("failed_rules", "is_valid").write.mode("append").parquet(target)
-        checked.filter(~F.col("is_valid")).write.mode("append").parquet(quarantine)
-    report["dry_run"] = dry_run
-    return report
+        valid, rejected = checked.filter("is_valid"), checked.filter("not is_valid")
+        sinks.append_batch(valid.drop("failed_rules", "is_valid"), target, "run", run)
+        sinks.append_batch(rejected.drop("is_valid"), quarantine, "run", run)
+    return {"valid": counts.get(True, 0), "rejected": counts.get(False, 0), "dry_run": dry_run}
 
 
-def clean_enrollments(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Current enrollment per id with canonical status and grade number, a
-    year check and the net fee."""
-    require_columns(raw, REQUIRED_COLUMNS["enrollments"])
-    cur = latest_per_key(raw.filter(F.col("enrollment_id").isNotNull()), ["enrollment_id"],
-                         [F.col("updated_at").desc(), F.col("created_at").desc(), F.col("status").asc_nulls_last()])
+def current_enrollment_versions(raw: DataFrame) -> DataFrame:
+    """Current raw row per enrollment id."""
+    return latest_per_key(raw.filter(F.col("enrollment_id").isNotNull()), ["enrollment_id"],
+                          [F.col("updated_at").desc(), F.col("created_at").desc(), F.col("status").asc_nulls_last()])
+
+
+def _cleaned_enrollment(as_of: str) -> list:
     year_hi = F.year(F.lit(as_of).cast("date")) + 1
     fee = F.col("fee_amount")
     net = (fee - F.coalesce(F.col("scholarship_amount"), F.lit(0))
            - fee * F.coalesce(F.col("waiver_percentage"), F.lit(0)) / F.lit(100))
-    return cur.select(
-        "enrollment_id", "student_id", "school_id", "enrollment_year",
+    return [
+        *map(F.col, ["enrollment_id", "student_id", "school_id", "enrollment_year"]),
         codes.grade_number(F.col("grade")).alias("grade_number"),
         codes.canonical_status(F.col("status")).alias("status"),
         F.coalesce(F.col("enrollment_year").between(F.lit(ENROLLMENT_FIRST_YEAR), year_hi), F.lit(False))
          .alias("year_valid"),
-        F.when(fee.isNotNull(), net.cast("decimal(12,2)")).alias("net_fee"))
+        F.when(fee.isNotNull(), net.cast("decimal(12,2)")).alias("net_fee")]
+
 
+def clean_enrollments(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Current enrollment per id with canonical status and grade number, a
+    year check and the net fee."""
+    require_columns(raw, REQUIRED_COLUMNS["enrollments"])
+    return current_enrollment_versions(raw).select(*_cleaned_enrollment(as_of))
 
-def enrollment_etl_load(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Current cleaned enrollment per id as loaded into the enrollment
-    target."""
-    return clean_enrollments(_source(spark, base_dir, "enrollments"), as_of)
+
+def enrollment_etl_load(spark: SparkSession, base_dir: str, target: str | None = None,
+                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load the current cleaned enrollments that pass all rules into the
+    enrollment target; the others go to its ``findings`` with their reasons.
+    Returns the target and this run's findings together."""
+    target = target or new_work_dir(spark, "enrollments")
+    raw = _source(spark, base_dir, "enrollments")
+    checked = split_by_severity(current_enrollment_versions(raw), enrollment_rules(as_of=as_of))
+    load_checked(checked.select(*_cleaned_enrollment(as_of), *VERDICT), "enrollment_id", target, as_of,
+                 raw.count(), quarantine=True)
+    loaded = sinks.read_snapshot(spark, f"{target}/rows").drop("origin")
+    held = sinks.read_batch(spark, f"{target}/findings", "run", as_of).select(*loaded.columns)
+    return loaded.join(held, "enrollment_id", "left_anti").unionByName(held)
 
 
 # ------------------------------------------------------------------- upserts
@@ -253,74 +292,93 @@ def _student_split(spark: SparkSession, base_dir: str, as_of: str):
 
 def student_upsert_modes(spark: SparkSession, base_dir: str, mode: str = "update",
                          as_of: str = "2024-01-01") -> DataFrame:
-    """Upsert of the students changed since ``as_of`` into the target of the
-    rows created before it, with the origin of every resulting key."""
-    target, batch = _student_split(spark, base_dir, as_of)
-    return upsert(target, batch, "student_id", mode).select("student_id", "created_at", "origin")
-
-
-def upsert_students(spark: SparkSession, target_base: str, batch: DataFrame, mode: str = "update") -> dict:
-    """Upsert a batch into the stored student target and commit the result as
-    a new version (readers see the old or the new target, never a mix).
-    Returns inserted and updated key counts."""
-    current = sinks.read_snapshot(spark, target_base)
-    if current is None:
-        current = spark.createDataFrame([], batch.schema)
-    merged = upsert(current, batch.select(*current.columns), "student_id", mode).checkpoint(eager=True)
-    counts = {r["origin"]: r["count"] for r in merged.groupBy("origin").count().collect()}
-    sinks.write_snapshot(merged.drop("origin"), target_base)
+    """Upsert the students changed since ``as_of`` into a stored target of the
+    rows created before it; returns the origin of every resulting key."""
+    before, batch = _student_split(spark, base_dir, as_of)
+    target = new_work_dir(spark, "student-upsert")
+    sinks.write_snapshot(before, target)
+    upsert_into(spark, target, batch, "student_id", mode)
+    return sinks.read_snapshot(spark, target).select("student_id", "created_at", "origin")
+
+
+def upsert_into(spark: SparkSession, target: str, batch: DataFrame, key: str, mode: str = "update") -> dict:
+    """Upsert a batch into the target stored in ``target`` and commit the result
+    as a new version (readers see the old or the new target, never a mix). The
+    version keeps the ``origin`` of each row. Returns counts of keys."""
+    stored = sinks.read_snapshot(spark, target)
+    current = spark.createDataFrame([], batch.schema) if stored is None else stored.drop("origin")
+    sinks.write_snapshot(upsert(current, batch, key, mode), target)
+    counts = {r["origin"]: r["count"]
+              for r in sinks.read_snapshot(spark, target).groupBy("origin").count().collect()}
     return {"inserted": counts.get("batch", 0), "updated": counts.get("both_batch_won", 0),
             "kept": counts.get("both_target_kept", 0) + counts.get("target", 0)}
 
 
-def load_report(source: DataFrame, target_before: DataFrame | None, key: str, valid: DataFrame) -> DataFrame:
-    """One-row load report: processed, inserted, updated and failed counts."""
-    spark = source.sparkSession
-    if target_before is None:
-        target_before = spark.createDataFrame([], f"{key} string")
-    tk = target_before.select(F.col(key).alias("_k")).distinct().withColumn("_in_target", F.lit(True))
-    flagged = (valid.select(F.col(key).alias("_k")).distinct()
-               .join(tk, "_k", "left"))
-    processed = source.count()
-    return flagged.agg(
-        F.lit(processed).cast("bigint").alias("processed"),
-        F.count_if(F.col("_in_target").isNull()).alias("inserted"),
-        F.count_if(F.col("_in_target")).alias("updated"),
-        (F.lit(processed) - F.count(F.lit(1))).cast("bigint").alias("failed"))
+VERDICT = ["errors", "warnings", "blocked"]
+
+
+def load_checked(checked: DataFrame, key: str, target: str, run: str, processed: int,
+                 quarantine: bool = False) -> None:
+    """Upsert rows with rule results (see ``split_by_severity``) into
+    ``<target>/rows``, list those that break a rule in ``<target>/findings`` and
+    the counts in ``<target>/reports``. With ``quarantine``, rows with errors stay
+    out of the target. Repeating a run replaces its findings and report."""
+    spark = checked.sparkSession
+    work_root(spark)
+    checked = checked.checkpoint(eager=True)
+    sinks.append_batch(checked.filter("blocked or size(warnings) > 0"), f"{target}/findings", "run", run)
+    rows = checked.filter("not blocked") if quarantine else checked
+    counts = upsert_into(spark, f"{target}/rows", rows.drop(*VERDICT), key)
+    report = checked.agg(F.lit(processed).cast("bigint").alias("processed"),
+                         F.lit(counts["inserted"]).cast("bigint").alias("inserted"),
+                         F.lit(counts["updated"]).cast("bigint").alias("updated"),
+                         F.count_if("blocked").alias("failed"))
+    sinks.append_batch(report, f"{target}/reports", "run", run)
+
+
+def load_report(spark: SparkSession, target: str, run: str = DEFAULT_AS_OF) -> DataFrame:
+    """Counts of one run of a load: source rows processed, keys inserted and
+    updated, and rows that failed a rule."""
+    return sinks.read_batch(spark, f"{target}/reports", "run", run)
 
 
 # -------------------------------------------------------- nightly extraction
 
-def nightly_incremental_extract(spark: SparkSession, base_dir: str,
-                                as_of: str = "2025-01-01 00:00:00") -> DataFrame:
-    """Student versions created in the day before ``as_of`` and assessment
-    results recorded in the seven days before it, as (source, record_id,
-    event_time)."""
-    t = Tables(spark, base_dir)
-    end = F.lit(as_of).cast("timestamp_ntz")
-    stu = (t.students.filter((F.col("created_at") >= end - F.expr("INTERVAL 1 DAY")) & (F.col("created_at") < end))
-           .select(F.lit("students").alias("source"), F.col("student_id").alias("record_id"),
-                   F.col("created_at").alias("event_time")))
-    res = (t.assessment_results
-           .filter((F.col("recorded_at") >= end - F.expr("INTERVAL 7 DAYS")) & (F.col("recorded_at") < end))
-           .select(F.lit("assessment_results").alias("source"), F.col("assessment_result_id").alias("record_id"),
-                   F.col("recorded_at").alias("event_time")))
-    return stu.unionByName(res)
-
-
-def run_nightly_extract(spark: SparkSession, base_dir: str, staging_dir: str, as_of: str) -> dict:
-    """Append the night's rows (all source columns) to the staging tables,
-    one partition per run: repeating a run replaces its partition, and the runs
-    present tell a restarted schedule where to resume."""
+def _night(spark: SparkSession, base_dir: str, as_of: str) -> dict[str, DataFrame]:
+    """Rows of each source that the night's extract takes."""
     t = Tables(spark, base_dir)
     end = F.lit(as_of).cast("timestamp_ntz")
-    stu = t.students.filter((F.col("created_at") >= end - F.expr("INTERVAL 1 DAY")) & (F.col("created_at") < end))
-    res = t.assessment_results.filter(
-        (F.col("recorded_at") >= end - F.expr("INTERVAL 7 DAYS")) & (F.col("recorded_at") < end))
-    run_date = as_of
-    sinks.append_batch(stu, f"{staging_dir}/students", "extract_date", run_date)
-    sinks.append_batch(res, f"{staging_dir}/assessment_results", "extract_date", run_date)
-    return {"extract_date": run_date}
+    return {name: rows.filter((F.col(at) >= end - F.expr(f"INTERVAL {days} DAYS")) & (F.col(at) < end))
+            for name, rows, at, days in (("students", t.students, "created_at", 1),
+                                         ("assessment_results", t.assessment_results, "recorded_at", 7))}
+
+
+def nightly_incremental_extract(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00",
+                                staging: str | None = None) -> DataFrame:
+    """Stage the student versions created in the day before ``as_of`` and the
+    assessment results recorded in the seven days before it; returns the staged
+    rows as (source, record_id, event_time)."""
+    staging = staging or new_work_dir(spark, "staging")
+    run_nightly_extract(spark, base_dir, staging, as_of)
+    students, results = (sinks.read_batch(spark, f"{staging}/{name}", "as_of", as_of)
+                         for name in ("students", "assessment_results"))
+    return students.select(F.lit("students").alias("source"), F.col("student_id").alias("record_id"),
+                           F.col("created_at").alias("event_time")).unionByName(
+        results.select(F.lit("assessment_results").alias("source"),
+                       F.col("assessment_result_id").alias("record_id"), F.col("recorded_at").alias("event_time")))
+
+
+def run_nightly_extract(spark: SparkSession, base_dir: str, staging: str, as_of: str) -> bool:
+    """Append the night's rows with all source columns to the staging tables.
+
+    A source that this ``as_of`` has already committed is left as it is, so a
+    repeated run adds nothing and a run after a stop goes on with the sources
+    still missing. Returns whether anything was written."""
+    missing = {name: rows for name, rows in _night(spark, base_dir, as_of).items()
+               if not sinks.has_batch(spark, f"{staging}/{name}", "as_of", as_of)}
+    for name, rows in missing.items():
+        sinks.append_batch(rows, f"{staging}/{name}", "as_of", as_of)
+    return bool(missing)
 
 
 def assessment_grading_transform(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions import codes, text
+from ...session import new_work_dir
+from ...sources import sinks
 from ...sources.tables import Tables
 
 STUDENT_TRACKED = ["full_name", "gender", "date_of_birth", "division", "district", "upazila",
@@ -61,10 +63,18 @@ def dim_schools(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit(True).alias("is_current"))
 
 
-def dim_students_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full-history student dimension: one row per real change of the tracked
-    attributes, with validity interval, version number and current flag."""
-    s = Tables(spark, base_dir).students.filter(F.col("student_id").isNotNull())
+def dim_students_scd2(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the full-history student dimension as a new version of ``target``
+    and return it."""
+    target = target or new_work_dir(spark, "dim-students")
+    sinks.write_snapshot(student_history(Tables(spark, base_dir).students), target)
+    return sinks.read_snapshot(spark, target)
+
+
+def student_history(students: DataFrame) -> DataFrame:
+    """One row per real change of a student's tracked attributes, with validity
+    interval, version number and current flag."""
+    s = students.filter(F.col("student_id").isNotNull())
     # One version per student and created_at: exact repeats collapse, and of
     # differing same-time versions the one whose values sort first is kept.
     per_time = (s.withColumn("_txt", joined_text(STUDENT_TRACKED))
@@ -161,9 +171,12 @@ def teacher_dimension_rows(dim: DataFrame, as_of: str = "2025-01-01") -> DataFra
                       experience_band(F.col("join_date"), F.lit(as_of).cast("date")).alias("experience_band"))
 
 
-def dim_teachers_scd2(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01") -> DataFrame:
-    """Teacher type-2 dimension after merging every raw teacher version into
-    an empty dimension (the same result as any sequence of incremental runs
-    split at updated_at cut points)."""
-    versions = Tables(spark, base_dir).teachers
-    return teacher_dimension_rows(merge_teacher_versions(None, versions), as_of)
+def dim_teachers_scd2(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01",
+                      target: str | None = None) -> DataFrame:
+    """Merge every raw teacher version into the dimension stored in ``target``
+    (a new one if there is none) and return it. Incremental runs split at
+    updated_at cut points give the same dimension as one run."""
+    target = target or new_work_dir(spark, "dim-teachers")
+    merged = merge_teacher_versions(sinks.read_snapshot(spark, target), Tables(spark, base_dir).teachers)
+    sinks.write_snapshot(merged, target)
+    return teacher_dimension_rows(sinks.read_snapshot(spark, target), as_of)

@@ -8,11 +8,15 @@ months touched (incremental runs pass the look-back slice of raw records);
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...functions import codes, grading
 from ...operators.dedupe import false_null_true, latest_per_key, true_false_null
+from ...session import work_root
 from ...sources import sinks
 from ...sources.tables import Tables
 from ..current import canonical_schools, current_students
@@ -25,6 +29,10 @@ LOOKBACK = {"enrollments": "1 YEAR", "attendances": "1 MONTH", "assessment_resul
 RETENTION_YEARS = {"attendances": 3, "enrollments": 5, "assessment_results": 5}
 
 
+# When a raw record was last written: the time that the look-back goes by.
+WRITTEN_AT = {"enrollments": "updated_at", "attendances": "recorded_at", "assessment_results": "recorded_at"}
+
+
 def enrollment_fact_rows(enrollments: DataFrame, students: DataFrame, schools: DataFrame,
                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
     latest = latest_per_key(enrollments.filter(F.col("enrollment_id").isNotNull()), ["enrollment_id"],
@@ -45,11 +53,14 @@ def enrollment_fact_rows(enrollments: DataFrame, students: DataFrame, schools: D
                     F.trunc("enrollment_date", "month").alias("month")))
 
 
-def fct_enrollments(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Enrollment fact: latest version per enrollment with canonical status,
-    status flags, days since enrollment, student gender, school type, month."""
+def fct_enrollments(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                    table: str | None = None) -> DataFrame:
+    """Enrollment fact, loaded into ``table`` (see ``refresh_fact``): latest
+    version per enrollment with canonical status, status flags, days since
+    enrollment, student gender, school type, month."""
     t = Tables(spark, base_dir)
-    return enrollment_fact_rows(t.enrollments, t.students, t.schools, as_of)
+    return refresh_fact(t.enrollments, "enrollments", "enrollment_id",
+                        lambda raw: enrollment_fact_rows(raw, t.students, t.schools, as_of), table, as_of)
 
 
 def attendance_status(is_present, is_excused):
@@ -71,10 +82,13 @@ def attendance_fact_rows(attendances: DataFrame) -> DataFrame:
         F.trunc("attendance_date", "month").alias("month"))
 
 
-def fct_attendances(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Attendance fact: latest record per attendance id (absence wins a
-    recorded_at tie), attendance status and counters, month."""
-    return attendance_fact_rows(Tables(spark, base_dir).attendances)
+def fct_attendances(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                    table: str | None = None) -> DataFrame:
+    """Attendance fact, loaded into ``table`` (see ``refresh_fact``): latest
+    record per attendance id (absence wins a recorded_at tie), attendance status
+    and counters, month."""
+    return refresh_fact(Tables(spark, base_dir).attendances, "attendances", "attendance_id",
+                        attendance_fact_rows, table, as_of)
 
 
 def assessment_fact_rows(results: DataFrame) -> DataFrame:
@@ -90,10 +104,30 @@ def assessment_fact_rows(results: DataFrame) -> DataFrame:
                     F.trunc("assessment_date", "month").alias("month")))
 
 
-def fct_assessment_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assessment fact: latest record per result id with percentage,
-    normalised score, letter grade, pass flag, canonical type and month."""
-    return assessment_fact_rows(Tables(spark, base_dir).assessment_results)
+def fct_assessment_results(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                           table: str | None = None) -> DataFrame:
+    """Assessment fact, loaded into ``table`` (see ``refresh_fact``): latest
+    record per result id with percentage, normalised score, letter grade, pass
+    flag, canonical type and month."""
+    return refresh_fact(Tables(spark, base_dir).assessment_results, "assessment_results", "assessment_result_id",
+                        assessment_fact_rows, table, as_of)
+
+
+def refresh_fact(raw: DataFrame, fact: str, key: str, rows_of: Callable[[DataFrame], DataFrame],
+                 table: str | None, as_of: str) -> DataFrame:
+    """Load a fact into its month-partitioned table and return the table.
+
+    The first run loads all raw records. Later runs read those written since the
+    look-back before ``as_of`` and rewrite only the months they touch. Without a
+    table name, the run makes a table of its own."""
+    spark = raw.sparkSession
+    work_root(spark)
+    table = table or f"{fact}_{uuid.uuid4().hex[:12]}"
+    if sinks.table_exists(spark, table):
+        raw = lookback_slice(raw, WRITTEN_AT[fact], fact, as_of)
+    load_fact(spark, table, rows_of(raw), key)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def load_fact(spark: SparkSession, table: str, rows: DataFrame, key: str) -> DataFrame:

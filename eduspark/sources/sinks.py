@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,11 +131,22 @@ def read_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(f"{base.rstrip('/')}/v={versions[-1]:08d}")
 
 
+def _batch_path(path: str, batch_col: str, batch_value) -> str:
+    return f"{path}/{batch_col}={quote(str(batch_value), safe='')}"
+
+
 def append_batch(df: DataFrame, path: str, batch_col: str, batch_value) -> None:
-    """Append one batch to a staging table partitioned by ``batch_col``. A
-    rerun of the same batch replaces that batch's partition instead of adding
-    rows twice."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (df.withColumn(batch_col, F.lit(str(batch_value)))
-       .write.mode("overwrite").partitionBy(batch_col).parquet(path))
+    """Add one batch to a table partitioned by ``batch_col``. A rerun of the
+    same batch replaces that batch's partition instead of adding rows twice."""
+    df.write.mode("overwrite").parquet(_batch_path(path, batch_col, batch_value))
+
+
+def has_batch(spark: SparkSession, path: str, batch_col: str, batch_value) -> bool:
+    """Whether the batch has been written to its end."""
+    fs, done = file_system(spark, f"{_batch_path(path, batch_col, batch_value)}/_SUCCESS")
+    return fs.exists(done)
+
+
+def read_batch(spark: SparkSession, path: str, batch_col: str, batch_value) -> DataFrame:
+    """Rows of one batch, without ``batch_col``."""
+    return spark.read.parquet(_batch_path(path, batch_col, batch_value))
