@@ -146,7 +146,8 @@ def results_with_student_history(spark: SparkSession, base_dir: str) -> DataFram
     assessment's day began. Versions of a student follow each other without
     overlap, so the range join finds one at most."""
     started = Window.partitionBy("student_id").orderBy("effective_from")
-    versions = student_history(Tables(spark, base_dir).students).withColumn("replaced", F.lead("effective_from").over(started))
+    versions = student_history(Tables(spark, base_dir).students).withColumn(
+        "replaced", F.lead("effective_from").over(started))
     day = F.col("r.assessment_date").cast("timestamp_ntz")
     valid = ((F.col("r.student_id") == F.col("v.student_id")) & (F.col("v.effective_from") <= day)
              & (F.col("v.replaced").isNull() | (day < F.col("v.replaced"))))

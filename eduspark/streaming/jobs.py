@@ -11,6 +11,7 @@ from ..plans.warehouse.facts import attendance_status
 from ..operators.dedupe import false_null_true, latest_per_key, true_false_null
 from ..session import new_work_dir
 from ..sources.schemas import schema_of
+from ..sources.sinks import file_system
 from ..sources.tables import Tables, table_path
 
 ACCESS_LINE = r"^(GET|POST|PUT|PATCH|DELETE|HEAD|OPTIONS) (\S+) (\d{3}) (\d+)ms$"
@@ -37,6 +38,48 @@ def _run(query_writer, checkpoint: str):
     return q
 
 
+# ----------------------------------------------------------------------- alerts
+
+def with_lateness(rows: DataFrame, column: str, watermark: str | None) -> DataFrame:
+    """Bound the state of later steps by a watermark on ``column``, if one is
+    given. Watermarks need a time with a zone; the session's counts."""
+    if watermark is None:
+        return rows
+    return rows.withColumn(column, F.col(column).cast("timestamp")).withWatermark(column, watermark)
+
+
+def run_alert_stream(spark: SparkSession, base_dir: str, work: str, table: str, windows_fn,
+                     watermark: str | None = None) -> str:
+    """Read ``table`` as a stream, find its alert windows and write them to the
+    alert sink below ``work``, which is returned; a later run goes on from there.
+
+    Without a watermark no late row is dropped and each batch writes all alerts
+    so far. With one, state is bounded and each batch adds the windows that
+    closed since the last."""
+    sink = f"{work}/alerts"
+    alerts = windows_fn(read_stream(spark, base_dir, table), watermark=watermark)
+    alerts = alerts.withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
+
+    def write(batch: DataFrame, batch_id: int):
+        # A replayed batch writes its own folder again.
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:010d}")
+
+    mode = "append" if watermark else "complete"
+    _run(alerts.writeStream.outputMode(mode).foreachBatch(write), f"{work}/checkpoint")
+    return sink
+
+
+def _alerts(spark: SparkSession, base_dir: str, table: str, windows_fn, watermark: str | None,
+            schema: str) -> DataFrame:
+    """Alerts in the sink of a new run."""
+    sink = run_alert_stream(spark, base_dir, new_work_dir(spark, "alerts"), table, windows_fn, watermark)
+    fs, folder = file_system(spark, sink)
+    batches = sorted(x.getPath().toString() for x in fs.listStatus(folder)) if fs.exists(folder) else []
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(batches if watermark else batches[-1:]))
+
+
 # ----------------------------------------------------------------- audit alerts
 
 def failed_logins(events: DataFrame) -> DataFrame:
@@ -44,72 +87,38 @@ def failed_logins(events: DataFrame) -> DataFrame:
                          & (F.col("success") == F.lit(False)) & F.col("ip_address").isNotNull())
 
 
-def login_failure_windows(events: DataFrame, threshold: int = 5) -> DataFrame:
+def login_failure_windows(events: DataFrame, threshold: int = 5, watermark: str | None = None) -> DataFrame:
     """Addresses with ``threshold`` or more failed logins in a one-hour window
     sliding by five minutes (works on batch and streaming input)."""
-    return (failed_logins(events)
+    return (with_lateness(failed_logins(events), "timestamp", watermark)
             .groupBy("ip_address", F.window("timestamp", "1 hour", "5 minutes").alias("w"))
             .agg(F.count(F.lit(1)).alias("failures"))
             .filter(F.col("failures") >= threshold)
             .select("ip_address", F.col("w.start").alias("window_start"), "failures"))
 
 
-def mfa_failure_windows(events: DataFrame, threshold: int = 10) -> DataFrame:
+def mfa_failure_windows(events: DataFrame, threshold: int = 10, watermark: str | None = None) -> DataFrame:
     """One-hour windows sliding by five minutes with ``threshold`` or more
     failed second-factor events."""
     mfa = events.filter((F.col("event_type") == "security") & F.col("action").like("%mfa%failed%"))
-    return (mfa.groupBy(F.window("timestamp", "1 hour", "5 minutes").alias("w"))
+    return (with_lateness(mfa, "timestamp", watermark).groupBy(F.window("timestamp", "1 hour", "5 minutes").alias("w"))
                .agg(F.count(F.lit(1)).alias("failures"))
                .filter(F.col("failures") >= threshold)
                .select(F.col("w.start").alias("window_start"), "failures"))
 
 
-def _alert_stream(spark, base_dir, work, windows_fn, watermark):
-    events = read_stream(spark, base_dir, "audit_events")
-    if watermark:
-        events = events.withWatermark("timestamp", watermark)
-    alerts = windows_fn(events).withColumn("severity", F.lit("high"))
-    sink = f"{work}/alerts"
-
-    def write(batch: DataFrame, batch_id: int):
-        # Complete mode hands over the whole alert table: write it as the
-        # batch's own folder; readers take the newest committed batch.
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:010d}")
-
-    mode = "update" if watermark else "complete"
-    q = _run(alerts.writeStream.outputMode(mode).foreachBatch(write), f"{work}/checkpoint")
-    last = q.lastProgress
-    return sink, last
-
-
-def _latest_batch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(sink)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch="))
-    return spark.read.parquet(f"{sink}/{names[-1]}") if names else spark.createDataFrame([], schema)
-
-
 def failed_login_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
     """Stream audit events and alert on addresses with five or more failed
-    logins in any one-hour window sliding by five minutes. Without a
-    watermark no late event is dropped (state holds failed-login windows
-    only); with one, state is bounded and later events are dropped."""
-    work = new_work_dir(spark, "failed-login-alert")
-    sink, _ = _alert_stream(spark, base_dir, work, login_failure_windows, watermark)
-    return _latest_batch(spark, sink, "ip_address string, window_start timestamp_ntz, failures bigint, "
-                                      "severity string").select("ip_address", "window_start", "failures")
+    logins in any one-hour window sliding by five minutes."""
+    return _alerts(spark, base_dir, "audit_events", login_failure_windows, watermark,
+                   "ip_address string, window_start timestamp_ntz, failures bigint")
 
 
 def mfa_failure_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
     """Stream audit events and alert on one-hour windows (sliding by five
     minutes) holding ten or more failed second-factor events."""
-    work = new_work_dir(spark, "mfa-failure-alert")
-    sink, _ = _alert_stream(spark, base_dir, work, mfa_failure_windows, watermark)
-    return _latest_batch(spark, sink, "window_start timestamp_ntz, failures bigint, severity string").select(
-        "window_start", "failures")
+    return _alerts(spark, base_dir, "audit_events", mfa_failure_windows, watermark,
+                   "window_start timestamp_ntz, failures bigint")
 
 
 # ------------------------------------------------------------------------- logs
@@ -176,68 +185,66 @@ def log_parse_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["parsed"]).select(*PARSED_COLUMNS)
 
 
-def access_lines(logs: DataFrame) -> DataFrame:
-    """Access log lines (METHOD path status Nms), one per log id."""
-    parsed = parse_log_lines(logs.dropDuplicates(["log_id"]))
+def _timed_once(lines: DataFrame, watermark: str | None) -> DataFrame:
+    """Parsed lines with an event time, one per log id. In a stream with a
+    watermark only ids within it are remembered."""
+    lines = with_lateness(lines.filter(F.col("event_time").isNotNull()), "event_time", watermark)
+    return lines.dropDuplicatesWithinWatermark(["log_id"]) if watermark else lines.dropDuplicates(["log_id"])
+
+
+def access_lines(logs: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Timed access log lines (METHOD path status Nms), one per log id."""
     m = F.col("message")
-    return (parsed.filter(F.col("logger").isNotNull() & m.rlike(ACCESS_LINE))
-                  .select("log_id", "event_time", "pod",
-                          F.regexp_extract(m, ACCESS_LINE, 3).cast("int").alias("status"),
-                          F.regexp_extract(m, ACCESS_LINE, 4).cast("bigint").alias("latency_ms")))
+    lines = parse_log_lines(logs).filter(F.col("logger").isNotNull() & m.rlike(ACCESS_LINE)).select(
+        "log_id", "event_time", F.regexp_extract(m, ACCESS_LINE, 3).cast("int").alias("status"),
+        F.regexp_extract(m, ACCESS_LINE, 4).cast("bigint").alias("latency_ms"))
+    return _timed_once(lines, watermark)
 
 
-def error_rate_windows(logs: DataFrame, threshold: float = 0.1) -> DataFrame:
-    a = access_lines(logs).filter(F.col("event_time").isNotNull())
-    agg = a.groupBy(F.window("event_time", "5 minutes").alias("w")).agg(
+def error_rate_windows(logs: DataFrame, threshold: float = 0.1, watermark: str | None = None) -> DataFrame:
+    agg = access_lines(logs, watermark).groupBy(F.window("event_time", "5 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("errors"))
     return (agg.withColumn("error_rate", F.col("errors") / F.col("requests"))
                .filter(F.col("error_rate") > threshold)
                .select(F.col("w.start").alias("window_start"), "requests", "errors", "error_rate"))
 
 
-def latency_windows(logs: DataFrame, limit_ms: int = 1000, accuracy: int = 1000) -> DataFrame:
-    a = access_lines(logs).filter(F.col("event_time").isNotNull())
-    agg = a.groupBy(F.window("event_time", "5 minutes").alias("w")).agg(
+def latency_windows(logs: DataFrame, limit_ms: int = 1000, accuracy: int = 1000,
+                    watermark: str | None = None) -> DataFrame:
+    agg = access_lines(logs, watermark).groupBy(F.window("event_time", "5 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.percentile_approx("latency_ms", 0.95, accuracy).cast("bigint").alias("p95_ms"))
     return agg.filter(F.col("p95_ms") > limit_ms).select(F.col("w.start").alias("window_start"), "requests", "p95_ms")
 
 
-def restart_windows(logs: DataFrame) -> DataFrame:
-    parsed = parse_log_lines(logs.dropDuplicates(["log_id"]))
-    r = parsed.filter((F.col("logger") == "kubelet.container") & F.lower("message").contains("restart")
-                      & F.col("event_time").isNotNull())
-    return (r.groupBy("pod", F.window("event_time", "15 minutes").alias("w"))
-             .agg(F.count(F.lit(1)).alias("restarts"))
-             .select("pod", F.col("w.start").alias("window_start"), "restarts"))
+def restart_windows(logs: DataFrame, watermark: str | None = None) -> DataFrame:
+    warnings = parse_log_lines(logs).filter(
+        (F.col("logger") == "kubelet.container") & F.lower("message").contains("restart"))
+    return (_timed_once(warnings.select("log_id", "event_time", "pod"), watermark)
+            .groupBy("pod", F.window("event_time", "15 minutes").alias("w"))
+            .agg(F.count(F.lit(1)).alias("restarts"))
+            .select("pod", F.col("w.start").alias("window_start"), "restarts"))
 
 
-def error_rate_alert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-minute windows where more than ten percent of access requests
-    answered 5xx."""
-    return error_rate_windows(Tables(spark, base_dir).app_logs)
+def error_rate_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
+    """Stream log lines and alert on five-minute windows where more than ten
+    percent of access requests answered 5xx."""
+    return _alerts(spark, base_dir, "app_logs", error_rate_windows, watermark,
+                   "window_start timestamp_ntz, requests bigint, errors bigint, error_rate double")
 
 
-def latency_p95_alert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-minute windows whose approximate 95th percentile latency exceeds
-    one second."""
-    return latency_windows(Tables(spark, base_dir).app_logs)
+def latency_p95_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
+    """Stream log lines and alert on five-minute windows whose approximate 95th
+    percentile latency exceeds one second."""
+    return _alerts(spark, base_dir, "app_logs", latency_windows, watermark,
+                   "window_start timestamp_ntz, requests bigint, p95_ms bigint")
 
 
-def restart_alert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fifteen-minute windows per pod with container restart warnings."""
-    return restart_windows(Tables(spark, base_dir).app_logs)
-
-
-def run_log_alert_stream(spark: SparkSession, base_dir: str, work: str, windows_fn=error_rate_windows,
-                         watermark: str = "2 hours") -> str:
-    """Streaming form of a log alert: event-time windows with a watermark,
-    emitted once a window closes, appended to an alert sink."""
-    logs = read_stream(spark, base_dir, "app_logs").withWatermark("received_at", watermark)
-    sink = f"{work}/alerts"
-    q = (windows_fn(logs).writeStream.outputMode("append").format("parquet").option("path", sink))
-    _run(q, f"{work}/checkpoint")
-    return sink
+def restart_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
+    """Stream log lines and alert on fifteen-minute windows per pod with
+    container restart warnings."""
+    return _alerts(spark, base_dir, "app_logs", restart_windows, watermark,
+                   "pod string, window_start timestamp_ntz, restarts bigint")
 
 
 # ---------------------------------------------------------------- attendances
