@@ -119,11 +119,10 @@ def batch_risk_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted GPA (0-5), dropout probability and risk level (Low < 0.1,
     Medium < 0.3, High) for every profile row."""
     df, gpa_model, risk_model = _risk_models(spark, base_dir)
-    g = gpa_model.transform(df).select("student_id", "academic_year",
-                                       F.least(F.lit(5.0), F.greatest(F.lit(0.0), "prediction")).alias("predicted_gpa"))
-    r = risk_model.transform(df).select("student_id", "academic_year",
-                                        vector_to_array("probability")[1].alias("dropout_probability"))
-    out = g.join(r, ["student_id", "academic_year"])
+    gpa = F.least(F.lit(5.0), F.greatest(F.lit(0.0), "prediction")).alias("predicted_gpa")
+    scored = gpa_model.transform(df).select(*df.columns, gpa)
+    out = risk_model.transform(scored).select("student_id", "academic_year", "predicted_gpa",
+                                              vector_to_array("probability")[1].alias("dropout_probability"))
     return out.withColumn("risk_level", F.when(F.col("dropout_probability") < 0.1, "Low")
                           .when(F.col("dropout_probability") < 0.3, "Medium").otherwise("High"))
 

@@ -1,8 +1,9 @@
-"""Models on profiles made up for the tests."""
+"""Models on made-up profiles and on tables with repeated rows."""
 
 import pytest
 
 from eduspark.plans import ml
+from eduspark.sources.tables import Tables
 
 
 def test_only_the_feature_behind_the_target_matters(spark, folder):
@@ -19,3 +20,8 @@ def test_only_the_feature_behind_the_target_matters(spark, folder):
     # Two independent draws of values with deviation 1.44 differ by 1.44 * sqrt(2).
     assert found.pop("previous_year_gpa").importance_mean == pytest.approx(2.04, abs=0.2)
     assert all(abs(r.importance_mean) < 1e-6 for r in found.values())
+
+
+def test_risk_scores_keep_repeated_rows(spark, odd):
+    scores = ml.batch_risk_scoring(spark, odd)
+    assert scores.count() == Tables(spark, odd).student_profiles.count()
