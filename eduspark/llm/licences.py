@@ -7,8 +7,10 @@ words in the template, or in its place in the text where that is longer."""
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -71,28 +73,63 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def _best_notice(words: np.ndarray, templates: dict[str, list[int]]) -> tuple | None:
-    """The notice with most aligned words. A found notice misses few template
-    words, so it holds one of the template's rarest words in this text: only
-    their surroundings are aligned."""
-    best = None
-    for name, template in templates.items():
-        spare = int(len(template) * (1 - COVERED) + 1e-9)
-        places = {w: np.flatnonzero(words == w) for w in set(template)}
-        rarest = sorted(template, key=lambda w: len(places[w]))
-        if sum(len(places[w]) == 0 for w in template) > spare:
-            continue
-        reach = 2 * len(template)
-        for at in np.unique(np.concatenate([places[w] for w in rarest[:spare + 1]])).tolist():
-            low = max(0, at - reach)
-            pairs = patience(words[low:at + reach + 1].tolist(), template)
-            if not pairs:
-                continue
-            first, last = pairs[0][0] + low, pairs[-1][0] + low
-            coverage = len(pairs) / max(len(template), last - first + 1)
-            if coverage >= COVERED and (best is None or (len(pairs), coverage) > best[0]):
-                best = (len(pairs), coverage), name, first, last - first + 1
-    return best and (best[1], best[0][1], best[2], best[3])
+class Template(NamedTuple):
+    """Words of a notice. Any text that is covered enough holds one of the words at ``pins``."""
+
+    licence: str
+    words: list[int]
+    pins: list[int]
+
+
+def _template(licence: str, text: str) -> Template:
+    (words, _), = hashed_words(pa.array([text]))
+    lengths = [len(w) for w in re.findall("[A-Za-z0-9]+", text)]
+    missing = int(len(words) * (1 - COVERED) + 1e-9)
+    return Template(licence, words.tolist(), sorted(range(len(words)), key=lambda k: -lengths[k])[:missing + 1])
+
+
+def _place(text: list[int], at: int, template: Template, pin: int) -> tuple | None:
+    """Number of aligned words, coverage, first and last word of the notice that
+    has its word ``pin`` at ``at``. Words aligned far off at either end are left
+    out where that covers the rest better."""
+    before = patience(text[:at][::-1], template.words[:pin][::-1])
+    after = patience(text[at + 1:], template.words[pin + 1:])
+    pairs = [*((at - 1 - a, pin - 1 - b) for a, b in reversed(before)), (at, pin),
+             *((at + 1 + a, pin + 1 + b) for a, b in after)]
+    size, best = len(template.words), None
+    for i in range(len(before) + 1):
+        for k in range(len(before), len(pairs)):
+            first, last, n = pairs[i][0], pairs[k][0], k - i + 1
+            coverage = n / max(size, last - first + 1)
+            if coverage >= COVERED and (best is None or (coverage, n) > (best[1], best[0])):
+                best = n, coverage, first, last
+    return best
+
+
+def _notices(words: np.ndarray, starts: np.ndarray, templates: list[Template]) -> dict[int, list[tuple]]:
+    """By text, the notices found in a block of texts: number of aligned words,
+    coverage, first word, number of words and licence. Only the surroundings of
+    pinned words are aligned, as far as a covered notice can reach."""
+    found: dict[int, list[tuple]] = {}
+    known, pinned = (np.unique(np.array(x, "u8")) for x in (
+        [w for t in templates for w in t.words], [t.words[k] for t in templates for k in t.pins]))
+    hits = np.concatenate([[0], np.cumsum(np.isin(words, known))])
+    at = np.flatnonzero(np.isin(words, pinned))
+    text = np.searchsorted(starts, at, side="right") - 1
+    for template in templates:
+        size = len(template.words)
+        for pin in template.pins:
+            mine = words[at] == np.uint64(template.words[pin])
+            low = np.maximum(starts[text[mine]], at[mine] - pin - size // 4)
+            high = np.minimum(starts[text[mine] + 1], at[mine] + size - pin + size // 4)
+            full = hits[high] - hits[low] >= COVERED * size - 1e-9
+            for k, place, lo, hi in zip(*(x[full].tolist() for x in (text[mine], at[mine], low, high))):
+                notice = _place(words[lo:hi].tolist(), place - lo, template, pin)
+                if notice:
+                    n, coverage, first, last = notice
+                    found.setdefault(k, []).append(
+                        (n, coverage, first + lo - int(starts[k]), last - first + 1, template.licence))
+    return found
 
 
 def scan_licences(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
@@ -102,21 +139,16 @@ def scan_licences(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
     Of several notices the one with most aligned words is given, then the better
     covered, then the first. Without a notice, as in null and empty texts,
     licence is null, coverage 0 and the place null."""
-    names, texts = zip(*(notices or NOTICES).items(), strict=True)
-    templates = {name: words.tolist() for name, text in zip(names, texts, strict=True)
-                 for words, _ in hashed_words(pa.array([text]))}
-    known = np.unique(np.concatenate([np.array(x, "u8") for x in templates.values()]))
-    least = min(len(x) - int(len(x) * (1 - COVERED) + 1e-9) for x in templates.values())
+    templates = [_template(*x) for x in (notices or NOTICES).items()]
 
     @F.arrow_udf(_FOUND)
     def scan(column: pa.Array) -> pa.Array:
         rows = []
         for words, starts in hashed_words(column):
-            hit = known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words
-            hits = np.concatenate([[0], np.cumsum(hit)])[starts]
-            for k, (lo, hi) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
-                found = _best_notice(words[lo:hi], templates) if hits[k + 1] - hits[k] >= least else None
-                rows.append(found or (None, 0.0, None, None))
+            found = _notices(words, starts, templates)
+            for k in range(len(starts) - 1):
+                best = min(found.get(k, []), key=lambda x: (-x[0], -x[1], x[2]), default=None)
+                rows.append((best[4], *best[1:4]) if best else (None, 0.0, None, None))
         return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
             (pa.string(), pa.float64(), pa.int32(), pa.int32()))], _FOUND.names)
 

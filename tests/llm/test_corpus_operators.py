@@ -211,6 +211,20 @@ def test_licences(spark, docs):
     assert licences.scan_licences(docs).count() == docs.count()
 
 
+def licences_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r for r in licences.scan_licences(docs).orderBy("doc_id").collect()]
+
+
+@pytest.mark.parametrize("times", [1, 2, 3])
+def test_notices_repeated_in_a_row(spark, times):
+    filler = " ".join(words(random.Random(9), 60))
+    notices = {"MIT": "Released under the MIT License. ", "Apache-2.0": "Licensed under the Apache License, Version 2.0. ",
+               "proprietary": "All rights reserved. "}
+    got = licences_of(spark, [f"{filler} {x * times} {filler}" for x in notices.values()])
+    assert [(r.licence, r.coverage, r.first_word) for r in got] == [(x, 1.0, 60) for x in notices]
+
+
 def test_fingerprints(spark, docs, empty):
     rng = random.Random(8)
     a, b = (" ".join(words(rng, 400)).encode() for _ in range(2))
