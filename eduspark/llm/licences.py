@@ -20,20 +20,33 @@ from pyspark.sql import types as T
 
 from .words import hashed_words
 
-#: Common notices, by licence.
+#: Common notices, by licence. A star marks the words that tell a licence from
+#: others: all of them must be aligned, and no such word (but for numbers) may stand between.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-           "provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                "and associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "proprietary": "All rights reserved",
+    "Apache-2.0": ["Licensed under the *Apache License, Version *2.*0"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met",
+            "Released under the *BSD License"],
+    "MIT": ["Released under the *MIT License"],
+    "MIT-text": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+                 "and associated documentation files"],
+    "MPL-1.1": ["subject to the *Mozilla Public License Version *1.*1"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the *Mozilla Public License, v. *2.*0"],
+    "proprietary": ["All rights reserved"],
 }
+for _kind, _name in {"GPL": "General", "LGPL": "*Lesser General", "AGPL": "*Affero General"}.items():
+    for _version in ("2", "2.1", "3"):
+        NOTICES[f"{_kind}-{_version if '.' in _version else _version + '.0'}"] = [
+            f"This work is licensed under the *GNU {_name} Public License, version *{_version.replace('.', '.*')}"]
+for _kind, _name in {"BY": "", "BY-SA": "-*ShareAlike", "BY-ND": "-*NoDerivatives", "BY-NC": "-*NonCommercial",
+                     "BY-NC-SA": "-*NonCommercial-*ShareAlike", "BY-NC-ND": "-*NonCommercial-*NoDerivatives"}.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _number = "*" + _version.replace(".", ".*")
+        NOTICES[f"CC-{_kind}-{_version}"] = [
+            f"Licensed under *CC {_kind.replace('-', '-*')} {_number}",
+            f"This work is licensed under a *Creative Commons *Attribution{_name} {_number} International License"]
+#: Further words that tell a licence from those above.
+OTHER_WORDS = "Library Documentation Font organization Share Alike Non Commercial NoDerivs Derivatives Derivative"
 #: Least coverage of a notice that counts as found.
 COVERED = 0.8
 _FOUND = T.StructType([T.StructField("licence", T.StringType()), T.StructField("coverage", T.DoubleType()),
@@ -74,24 +87,35 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 class Template(NamedTuple):
-    """Words of a notice. Any text that is covered enough holds one of the words at ``pins``."""
+    """Words of a notice, and the places of its marked ones. Any text that is
+    covered enough holds one of the words at ``pins``."""
 
     licence: str
     words: list[int]
+    marks: set[int]
     pins: list[int]
 
 
-def _template(licence: str, text: str) -> Template:
+def _hashes(text: str) -> list[int]:
     (words, _), = hashed_words(pa.array([text]))
-    lengths = [len(w) for w in re.findall("[A-Za-z0-9]+", text)]
-    missing = int(len(words) * (1 - COVERED) + 1e-9)
-    return Template(licence, words.tolist(), sorted(range(len(words)), key=lambda k: -lengths[k])[:missing + 1])
+    return words.tolist()
+
+
+def _template(licence: str, text: str) -> Template:
+    found = re.findall(r"(\*?)([A-Za-z0-9]+)", text)
+    marks = [k for k, (star, _) in enumerate(found) if star]
+    missing = int(len(found) * (1 - COVERED) + 1e-9)
+    longest = sorted(range(len(found)), key=lambda k: -len(found[k][1]))
+    return Template(licence, _hashes(text), set(marks), marks[:1] or longest[:missing + 1])
 
 
-def _place(text: list[int], at: int, template: Template, pin: int) -> tuple | None:
+def _place(text: list[int], at: int, template: Template, pin: int, telling: set[int]) -> tuple | None:
     """Number of aligned words, coverage, first and last word of the notice that
     has its word ``pin`` at ``at``. Words aligned far off at either end are left
-    out where that covers the rest better."""
+    out where that covers the rest better. None if a marked word is missing or
+    one of the ``telling`` words stands between the aligned ones."""
+    if not {template.words[k] for k in template.marks} <= set(text):
+        return None
     before = patience(text[:at][::-1], template.words[:pin][::-1])
     after = patience(text[at + 1:], template.words[pin + 1:])
     pairs = [*((at - 1 - a, pin - 1 - b) for a, b in reversed(before)), (at, pin),
@@ -101,12 +125,16 @@ def _place(text: list[int], at: int, template: Template, pin: int) -> tuple | No
         for k in range(len(before), len(pairs)):
             first, last, n = pairs[i][0], pairs[k][0], k - i + 1
             coverage = n / max(size, last - first + 1)
-            if coverage >= COVERED and (best is None or (coverage, n) > (best[1], best[0])):
+            if coverage < COVERED or best and (coverage, n) <= (best[1], best[0]):
+                continue
+            between = set(range(first, last + 1)) - {a for a, _ in pairs[i:k + 1]}
+            if template.marks <= {b for _, b in pairs[i:k + 1]} and not any(text[a] in telling for a in between):
                 best = n, coverage, first, last
     return best
 
 
-def _notices(words: np.ndarray, starts: np.ndarray, templates: list[Template]) -> dict[int, list[tuple]]:
+def _notices(words: np.ndarray, starts: np.ndarray, templates: list[Template],
+             telling: set[int]) -> dict[int, list[tuple]]:
     """By text, the notices found in a block of texts: number of aligned words,
     coverage, first word, number of words and licence. Only the surroundings of
     pinned words are aligned, as far as a covered notice can reach."""
@@ -124,7 +152,7 @@ def _notices(words: np.ndarray, starts: np.ndarray, templates: list[Template]) -
             high = np.minimum(starts[text[mine] + 1], at[mine] + size - pin + size // 4)
             full = hits[high] - hits[low] >= COVERED * size - 1e-9
             for k, place, lo, hi in zip(*(x[full].tolist() for x in (text[mine], at[mine], low, high))):
-                notice = _place(words[lo:hi].tolist(), place - lo, template, pin)
+                notice = _place(words[lo:hi].tolist(), place - lo, template, pin, telling)
                 if notice:
                     n, coverage, first, last = notice
                     found.setdefault(k, []).append(
@@ -132,20 +160,22 @@ def _notices(words: np.ndarray, starts: np.ndarray, templates: list[Template]) -
     return found
 
 
-def scan_licences(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
+def scan_licences(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, licence, coverage,
     first_word and n_words of the notice's place in the text.
 
     Of several notices the one with most aligned words is given, then the better
     covered, then the first. Without a notice, as in null and empty texts,
     licence is null, coverage 0 and the place null."""
-    templates = [_template(*x) for x in (notices or NOTICES).items()]
+    templates = [_template(licence, text) for licence, texts in (notices or NOTICES).items() for text in texts]
+    telling = set(_hashes(" ".join([OTHER_WORDS, *(word for texts in (notices or NOTICES).values() for text in texts
+                                                   for word in re.findall(r"\*([A-Za-z]+)", text))])))
 
     @F.arrow_udf(_FOUND)
     def scan(column: pa.Array) -> pa.Array:
         rows = []
         for words, starts in hashed_words(column):
-            found = _notices(words, starts, templates)
+            found = _notices(words, starts, templates, telling)
             for k in range(len(starts) - 1):
                 best = min(found.get(k, []), key=lambda x: (-x[0], -x[1], x[2]), default=None)
                 rows.append((best[4], *best[1:4]) if best else (None, 0.0, None, None))

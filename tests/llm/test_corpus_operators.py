@@ -225,6 +225,22 @@ def test_notices_repeated_in_a_row(spark, times):
     assert [(r.licence, r.coverage, r.first_word) for r in got] == [(x, 1.0, 60) for x in notices]
 
 
+def test_notices_are_told_apart_by_their_names(spark):
+    notices = {
+        "Released under the BSD License": "BSD", "Released under the MIT License": "MIT",
+        "Released under the XYZ License": None,
+        "Licensed by Someone under the Apache License, Version 2.0": "Apache-2.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Licensed under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License":
+            "CC-BY-SA-4.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+    }
+    assert [r.licence for r in licences_of(spark, [f"ka lo. {x}. mi ta" for x in notices])] == [*notices.values()]
+
+
 def test_fingerprints(spark, docs, empty):
     rng = random.Random(8)
     a, b = (" ".join(words(rng, 400)).encode() for _ in range(2))
