@@ -23,28 +23,38 @@ from .words import hashed_words
 #: Common notices, by licence. A star marks the words that tell a licence from
 #: others: all of them must be aligned, and no such word (but for numbers) may stand between.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the *Apache License, Version *2.*0"],
+    "Apache-2.0": ["Licensed under the *Apache License, Version *2.*0", "*Apache License, Version *2.*0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met",
-            "Released under the *BSD License"],
-    "MIT": ["Released under the *MIT License"],
+            "Released under the *BSD License", "The *BSD License", "*BSD 2-Clause License", "*BSD 3-Clause License"],
+    "MIT": ["Released under the *MIT License", "The *MIT License", "*MIT License Copyright (c)"],
     "MIT-text": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                  "and associated documentation files"],
-    "MPL-1.1": ["subject to the *Mozilla Public License Version *1.*1"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the *Mozilla Public License, v. *2.*0"],
+    "MPL-1.1": ["*Mozilla Public License Version *1.*1"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the *Mozilla Public License, v. *2.*0",
+                "*Mozilla Public License Version *2.*0"],
     "proprietary": ["All rights reserved"],
 }
 for _kind, _name in {"GPL": "General", "LGPL": "*Lesser General", "AGPL": "*Affero General"}.items():
     for _version in ("2", "2.1", "3"):
+        _number, _title = _version.replace(".", ".*"), f"*GNU {_name} Public License"
         NOTICES[f"{_kind}-{_version if '.' in _version else _version + '.0'}"] = [
-            f"This work is licensed under the *GNU {_name} Public License, version *{_version.replace('.', '.*')}"]
+            f"This work is licensed under the {_title}, version *{_number}",
+            f"under the terms of the {_title} as published by the Free Software Foundation, either version *{_number} "
+            "of the License, or (at your option) any later version",
+            f"{_title}, version *{_number}", f"{_title} *v{_number}"]
 for _kind, _name in {"BY": "", "BY-SA": "-*ShareAlike", "BY-ND": "-*NoDerivatives", "BY-NC": "-*NonCommercial",
                      "BY-NC-SA": "-*NonCommercial-*ShareAlike", "BY-NC-ND": "-*NonCommercial-*NoDerivatives"}.items():
     for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
         _number = "*" + _version.replace(".", ".*")
         NOTICES[f"CC-{_kind}-{_version}"] = [
             f"Licensed under *CC {_kind.replace('-', '-*')} {_number}",
-            f"This work is licensed under a *Creative Commons *Attribution{_name} {_number} International License"]
+            f"This work is licensed under a *Creative Commons *Attribution{_name} {_number} International License",
+            f"*Creative Commons *Attribution{_name} {_number}",
+            f"*creativecommons.org/licenses/{_kind.replace('-', '-*')}/{_number}"]
+for _licence in set(NOTICES) - {"MIT-text", "proprietary"}:
+    NOTICES[_licence].append("*SPDX-License-Identifier: *" + _licence.replace("-", "-*").replace(".", ".*")
+                             .replace("*BY", "BY"))
 #: Further words that tell a licence from those above.
 OTHER_WORDS = "Library Documentation Font organization Share Alike Non Commercial NoDerivs Derivatives Derivative"
 #: Least coverage of a notice that counts as found.

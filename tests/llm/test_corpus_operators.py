@@ -241,6 +241,22 @@ def test_notices_are_told_apart_by_their_names(spark):
     assert [r.licence for r in licences_of(spark, [f"ka lo. {x}. mi ta" for x in notices])] == [*notices.values()]
 
 
+def test_standard_headers_are_notices(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+           "option) any later version.")
+    headers = {
+        gpl.format("", 3): "GPL-3.0", gpl.format("", 2): "GPL-2.0", gpl.format("Lesser ", "2.1"): "LGPL-2.1",
+        gpl.format("Affero ", 3): "AGPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0",
+        "Apache License\nVersion 2.0, January 2004": "Apache-2.0", "MIT License\n\nCopyright (c) 2020 A B": "MIT",
+        "BSD 3-Clause License": "BSD", "Mozilla Public License Version 2.0": "MPL-2.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International Public License": "CC-BY-NC-4.0",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "CC-BY-SA-4.0",
+        "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+    }
+    assert [r.licence for r in licences_of(spark, [f"ka lo. {x} mi ta" for x in headers])] == [*headers.values()]
+
+
 def test_fingerprints(spark, docs, empty):
     rng = random.Random(8)
     a, b = (" ".join(words(rng, 400)).encode() for _ in range(2))
