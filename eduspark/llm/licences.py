@@ -59,8 +59,9 @@ for _licence in set(NOTICES) - {"MIT-text", "proprietary"}:
 OTHER_WORDS = "Library Documentation Font organization Share Alike Non Commercial NoDerivs Derivatives Derivative"
 #: Least coverage of a notice that counts as found.
 COVERED = 0.8
-_FOUND = T.StructType([T.StructField("licence", T.StringType()), T.StructField("coverage", T.DoubleType()),
-                       T.StructField("first_word", T.IntegerType()), T.StructField("n_words", T.IntegerType())])
+_FOUND = T.ArrayType(T.StructType([
+    T.StructField("licence", T.StringType()), T.StructField("coverage", T.DoubleType()),
+    T.StructField("first_word", T.IntegerType()), T.StructField("n_words", T.IntegerType())]))
 
 
 def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -170,26 +171,44 @@ def _notices(words: np.ndarray, starts: np.ndarray, templates: list[Template],
     return found
 
 
+def _apart(found: list[tuple]) -> list[tuple]:
+    """Notices, best first: most aligned words, then better covered, then the
+    first. One that has half of its words or more in a better one is left out."""
+    kept: list[tuple] = []
+    taken: set[int] = set()
+    for notice in sorted(found, key=lambda x: (-x[0], -x[1], x[2])):
+        place = range(notice[2], notice[2] + notice[3])
+        if 2 * len(taken.intersection(place)) < len(place):
+            kept.append(notice)
+            taken.update(place)
+    return kept
+
+
 def scan_licences(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, licence, coverage,
-    first_word and n_words of the notice's place in the text.
+    first_word and n_words of the notice's place in the text, and ``notices``, an
+    array of the same four for every notice in the text, best first.
 
-    Of several notices the one with most aligned words is given, then the better
+    The single columns give the notice with most aligned words, then the better
     covered, then the first. Without a notice, as in null and empty texts,
-    licence is null, coverage 0 and the place null."""
+    licence is null, coverage 0, the place null and the array empty."""
     templates = [_template(licence, text) for licence, texts in (notices or NOTICES).items() for text in texts]
     telling = set(_hashes(" ".join([OTHER_WORDS, *(word for texts in (notices or NOTICES).values() for text in texts
                                                    for word in re.findall(r"\*([A-Za-z]+)", text))])))
 
     @F.arrow_udf(_FOUND)
     def scan(column: pa.Array) -> pa.Array:
-        rows = []
+        rows, ends = [], [0]
         for words, starts in hashed_words(column):
             found = _notices(words, starts, templates, telling)
             for k in range(len(starts) - 1):
-                best = min(found.get(k, []), key=lambda x: (-x[0], -x[1], x[2]), default=None)
-                rows.append((best[4], *best[1:4]) if best else (None, 0.0, None, None))
-        return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
-            (pa.string(), pa.float64(), pa.int32(), pa.int32()))], _FOUND.names)
-
-    return docs.select("doc_id", scan("text").alias("f")).select("doc_id", "f.*")
+                rows += [(x[4], *x[1:4]) for x in _apart(found.get(k, []))]
+                ends.append(len(rows))
+        notices = pa.StructArray.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
+            (pa.string(), pa.float64(), pa.int32(), pa.int32()))], _FOUND.elementType.names)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), notices)
+
+    best = F.get("notices", F.lit(0))
+    return docs.select("doc_id", scan("text").alias("notices")).select(
+        "doc_id", best["licence"].alias("licence"), F.coalesce(best["coverage"], F.lit(0.0)).alias("coverage"),
+        best["first_word"].alias("first_word"), best["n_words"].alias("n_words"), "notices")

@@ -257,6 +257,17 @@ def test_standard_headers_are_notices(spark):
     assert [r.licence for r in licences_of(spark, [f"ka lo. {x} mi ta" for x in headers])] == [*headers.values()]
 
 
+def test_every_notice_is_returned(spark):
+    filler = " ".join(words(random.Random(9), 30))
+    got, none = licences_of(spark, [
+        f"Licensed under the Apache License, Version 2.0. {filler} Licensed under CC BY-NC 4.0. {filler} "
+        f"All rights reserved. GNU Lesser General Public License, version 2.1. All rights reserved.", filler])
+    assert (got.licence, got.first_word, got.n_words) == ("Apache-2.0", 0, 8)
+    assert sorted((x.first_word, x.licence) for x in got.notices) == [
+        (0, "Apache-2.0"), (38, "CC-BY-NC-4.0"), (75, "proprietary"), (78, "LGPL-2.1"), (86, "proprietary")]
+    assert (none.licence, none.coverage, none.notices) == (None, 0.0, [])
+
+
 def test_fingerprints(spark, docs, empty):
     rng = random.Random(8)
     a, b = (" ".join(words(rng, 400)).encode() for _ in range(2))
