@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from .stored import stored
 
-#: Buckets for hashed byte pairs, and labelled texts used for training at most.
-FEATURES, SAMPLE = 4096, 2000
+#: Buckets for hashed byte pairs, labelled texts used for training, and how many of
+#: them each domain may give however many domains there are.
+FEATURES, SAMPLE, LEAST = 4096, 2000, 200
 #: Gradient steps at most, and the relative miss at which the fit is final.
 MAX_STEPS, TOLERANCE = 25, 1e-4
 _WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -58,16 +59,27 @@ class DomainModel:
         return (score / score.sum()).tolist()
 
 
-def train_domains(labelled: DataFrame, sample: int = SAMPLE) -> DomainModel:
-    """Train on at most ``sample`` texts of ``labelled`` (text, domain), drawn by
-    their hash; copies count once. Rows with a null text or domain are left out;
-    without any row there is a single domain named ``all``."""
+def train_domains(labelled: DataFrame, sample: int = SAMPLE, least: int = LEAST) -> DomainModel:
+    """Train on texts of every domain in ``labelled`` (text, domain).
+
+    ``sample`` texts are shared equally by the domains, but each may give
+    ``least``. They are drawn by their hash, and copies within a domain count once.
+    The prior makes up for the drawing, so it follows the domains' shares of all
+    texts. Rows with a null text or domain are left out; without any row there is a
+    single domain named ``all``."""
     known = labelled.select("text", F.col("domain").cast("string").alias("domain"),
                             F.xxhash64("text").alias("h")).dropna()
-    last = known.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
-    rows = known.where(F.col("h") <= F.lit(last)).groupBy("h").agg(
-        F.min(F.struct("domain", "text")).alias("r")).select("r.*").toPandas().sort_values(["domain", "text"])
-    names = sorted(set(rows["domain"])) or ["all"]
+    sizes = dict(sorted(map(tuple, known.select("domain", "h").distinct().groupBy("domain").count().collect())))
+    if not sizes:
+        return DomainModel(["all"], np.zeros((FEATURES, 1), "f4"), np.zeros(1, "f4"))
+    names, each = list(sizes), max(least, sample // len(sizes))
+    # So many more are read that a domain never has too few; the surplus is cut off here.
+    limits = {d: min(1.0, (each + 8 * each ** 0.5 + 32) / n) * (1 << 32) for d, n in sizes.items()}
+    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("domain")]
+    draw = F.pmod("h", F.lit(1 << 32))
+    rows = known.where(draw < limit).groupBy("domain", "h").agg(
+        F.min("text").alias("text"), F.min(draw).alias("draw")).toPandas()
+    rows = rows.sort_values(["domain", "draw", "h"]).groupby("domain").head(each)
     x = np.array([_features(t.encode()) for t in rows["text"]], "f4").reshape(len(rows), FEATURES)
     y = (rows["domain"].to_numpy()[:, None] == np.array(names)).astype("f4")
     weights, prior = np.zeros((FEATURES, len(names)), "f4"), np.zeros(len(names), "f4")
@@ -76,6 +88,8 @@ def train_domains(labelled: DataFrame, sample: int = SAMPLE) -> DomainModel:
         error = (y - score / score.sum(axis=1, keepdims=True)) / len(x)
         weights += 40 * (x.T @ error - 1e-5 * weights)
         prior += error.sum(axis=0)
+    drawn = rows["domain"].value_counts()
+    prior += np.log([sizes[d] / drawn[d] for d in names]).astype("f4")
     return DomainModel(names, weights, prior)
 
 
@@ -134,10 +148,13 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
                  lowest: float = 0.0) -> tuple[DomainModel, DataFrame, list[np.ndarray]]:
     """Train on ``labelled``, estimate every row of ``docs`` and fit the rates.
 
-    ``weights`` gives the target share of each domain (missing ones get 0);
-    without it the natural shares are tempered, so small domains gain. Returns
-    the model, the stored estimates (doc_id, tokens, domains) and the steps."""
+    ``weights`` gives the target share of each domain (missing ones get 0, unknown
+    ones are an error); without it the natural shares are tempered, so small domains
+    gain. Returns the model, the stored estimates (doc_id, tokens, domains) and the
+    steps."""
     model = train_domains(labelled)
+    if unknown := sorted(set(weights or ()) - set(model.names)):
+        raise ValueError(f"no labelled text of the domains {unknown}, which have a weight")
     found = stored(docs.select("doc_id", estimates(model, F.col("text")).alias("e"))
                    .select("doc_id", "e.*"), "domains")
     if weights is None:

@@ -198,6 +198,18 @@ def test_mixing_meets_targets(spark, empty):
     assert mixing.mix_documents(empty, empty.select("text", F.col("lang").alias("domain"))).count() == 0
 
 
+def test_rare_domains_are_mixed(spark):
+    rng = random.Random(12)
+    rows = [(k, " ".join(words(rng, 20)), "a") for k in range(3000)]
+    rows += [(3000 + k, " ".join(rng.choice(["zxq", "qqz", "xzz"]) for _ in range(20)), "b") for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.train_domains(docs, sample=20, least=5)
+    assert model.names == ["a", "b"]
+    assert [np.argmax(model.posterior(text.encode())) for _, text, _ in rows[-6:]] == [0, 0, 0, 1, 1, 1]
+    with pytest.raises(ValueError, match="'c'"):
+        mixing.rated_documents(docs, docs, {"a": 0.5, "c": 0.5})
+
+
 def test_licences(spark, docs):
     rng = random.Random(6)
     filler = " ".join(words(rng, 40))
