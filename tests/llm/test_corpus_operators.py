@@ -7,12 +7,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eduspark.llm import exact_copies, licences, mixing, near_copies, packing, passages, quality, sharding, url_rules
 from eduspark.llm.fingerprints import WORST, difference, digest, fingerprint, likeness
 from eduspark.llm.suffixes import suffix_order
+from eduspark.llm.words import hashed_words
 
 SCHEMA = "doc_id long, text string, lang string, row string, size long"
 
@@ -96,6 +98,25 @@ def test_near_copies(docs, empty, monkeypatch):
     assert near_copies.near_copy_classes(empty).count() == 0
 
 
+def test_near_copies_in_any_script(spark):
+    rng = random.Random(14)
+    han = [chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200)]
+    plain = [x + "é" for x in words(rng, 60)]
+    rows = ["".join(han), "".join([*han[:90], "。", "一", *han[91:]]), "".join(reversed(han)),
+            " ".join(plain), "\u00a0".join(f"“{x.upper()}”—" for x in plain), " ".join(reversed(plain))]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = near_copies.near_copy_classes(docs).orderBy("doc_id").collect()
+    assert [r.class_id for r in got] == [0, 0, 2, 3, 3, 5]
+
+
+def test_words_of_a_text():
+    texts = ["Straße, ÉTÉ x", "", "straße—«été»\u3000X", None, "漢字かな", "漢 字 か な", "ab", "ΟΔΟΣ", "οδος", "🙂é"]
+    (found, starts), = hashed_words(pa.array(texts))
+    got = [found[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])]
+    assert [len(x) for x in got] == [3, 0, 3, 0, 4, 4, 1, 1, 1, 1]
+    assert got[0] == got[2] and got[4] == got[5] and got[7] == got[8] and len(set(found.tolist())) == 10
+
+
 @pytest.mark.parametrize("wide", [passages.WIDE, 0])
 def test_repeated_passages(docs, empty, wide):
     rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
