@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eduspark.session import work_root
+
 from .exact_copies import copy_groups
 from .licences import scan_licences
 from .mixing import rated_documents
@@ -13,6 +18,7 @@ from .packing import pack_documents
 from .passages import strip_repeated_passages
 from .quality import quality_score, train_on
 from .sharding import shard_by_bytes
+from .token_counts import count_tokens
 from .url_rules import apply_url_rules
 
 #: Pages that the crawl keeps or drops: verdict and rule.
@@ -20,6 +26,8 @@ URL_RULES = [("block", "net/"), ("allow", "example.net/en/"),
              ("block", "example.com/de/"), ("allow", "org/fr/")]
 #: Least probability at which a document counts as good.
 GOOD = 0.3
+#: Tokens that fit into the context of the model to be trained.
+CONTEXT = 4096
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -82,3 +90,17 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     stripped = strip_repeated_passages(docs)
     return stripped.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
                            "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None,
+                    cache: str | None = None) -> DataFrame:
+    """Tokens of every document and whether they exceed the model's context.
+
+    The tokenizer is ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR unless
+    another is named. Name a ``cache`` to keep the counts for later runs;
+    otherwise the run fills a new one."""
+    counts = count_tokens(
+        _table(spark, base_dir, "documents"),
+        tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"),
+        cache or f"{work_root(spark)}/eduspark/token-counts-{uuid.uuid4().hex[:12]}")
+    return counts.select("*", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
