@@ -151,7 +151,7 @@ def _part_edges(paths: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
     edges = (ends.withColumn("last", F.lag("path").over(Window.orderBy("part", "at"))).where("before is null")
              .select("part", _common("last", "path").alias("n")).orderBy("part").collect())
     before = {r.part: r.n for r in edges}
-    return before, dict(zip(before, [*list(before.values())[1:], -1], strict=True))
+    return before, dict(zip(before, [*list(before.values())[1:], -1], strict=False))
 
 
 def pack(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
