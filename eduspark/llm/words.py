@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time, unless a single text is longer.
-BLOCK = 2 << 20
+BLOCK = 1 << 18
 PRIME = 0x9E3779B97F4A7C15
 _INVERSE = pow(PRIME, -1, 1 << 64)
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -71,18 +72,29 @@ def test_exact_copies(docs, empty):
     assert exact_copies.copy_groups(empty).count() == exact_copies.drop_copies(empty).count() == 0
 
 
-def test_near_copies(docs, empty, monkeypatch):
-    def labelled(text):
-        tokens = re.findall(r"(?:[a-z0-9]|[^\x00-\x7f])+", (text or "").lower())
-        found = [tuple(tokens[k:k + 5]) for k in range(max(1, len(tokens) - 4))]
-        return {(x, found[:k].count(x)) for k, x in enumerate(found)}
+def common_words(a, b):
+    """Length of the longest common subsequence."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = row
+        row = [0]
+        for k, y in enumerate(b):
+            row.append(last[k] + 1 if x == y else max(last[k + 1], row[k]))
+    return row[-1]
+
+
+def words_of(text):
+    return re.findall(r"(?:[a-z0-9]|[^\x00-\x7f])+", (text or "").lower())
 
-    sets = [(d, labelled(t)) for d, t, *_ in made_rows()]
+
+def test_near_copies(docs, empty, monkeypatch):
+    sets = [(d, words_of(t)) for d, t, *_ in made_rows()]
     root = list(range(len(sets)))
-    for a in range(len(sets)):
-        for b in range(a):
-            if len(sets[a][1] & sets[b][1]) >= 0.8 * len(sets[a][1] | sets[b][1]) and root[a] != root[b]:
-                old, new = root[a], root[b]
+    for i, (_, a) in enumerate(sets):
+        for j, (_, b) in enumerate(sets[:i]):
+            common = common_words(a, b) if root[i] != root[j] and min(len(a), len(b)) >= 0.8 * max(len(a), len(b)) else -1
+            if common >= 0.8 * (len(a) + len(b) - common):
+                old, new = root[i], root[j]
                 root = [new if x == old else x for x in root]
     classes = {}
     for r, (d, _) in zip(root, sets, strict=True):
@@ -98,6 +110,40 @@ def test_near_copies(docs, empty, monkeypatch):
     assert near_copies.near_copy_classes(empty).count() == 0
 
 
+def test_alignment_of_words():
+    rng = random.Random(15)
+    for _ in range(300):
+        a = [rng.randrange(60) for _ in range(rng.randint(1, 150))]
+        b = [x for x in a if rng.random() > 0.08]
+        for _ in range(rng.randint(0, 8)):
+            b.insert(rng.randint(0, len(b)), rng.randrange(60))
+        common = common_words(a, b)
+        found = near_copies.alignment_distance(np.array(a, "u8"), np.array(b, "u8"))
+        assert abs(found - (1 - common / (len(a) + len(b) - common))) <= 0.03
+
+
+def test_edited_copies_are_found_among_real_texts(spark, data_root, monkeypatch):
+    """Pairs of different texts with nine tenths of their words in common, however
+    they are found, also where all groups count as large."""
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    texts = {tuple(words_of(r.text)): r.doc_id for r in documents.orderBy("doc_id").collect()}
+    counts = [(Counter(w), len(w), d) for w, d in texts.items() if len(w) >= 12]
+    pairs = [(a[2], b[2]) for i, a in enumerate(counts) for b in counts[:i]
+             if min(a[1], b[1]) >= 0.9 * max(a[1], b[1]) and (a[0] & b[0]).total() >= 0.9 * max(a[1], b[1])]
+    assert len(pairs) > 40
+    words = {d: w for w, d in texts.items()}
+    for paired in (near_copies.PAIRED, 1):
+        monkeypatch.setattr(near_copies, "PAIRED", paired)
+        of = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(documents).collect()}
+        assert sum(of[a] == of[b] for a, b in pairs) >= 0.95 * len(pairs)
+        members = {}
+        for d in words:
+            members.setdefault(of[d], []).append(words[d])
+        for group in members.values():
+            for a in group if len(group) > 1 else ():
+                assert any(common_words(a, b) >= 0.44 * (len(a) + len(b)) for b in group if b is not a)
+
+
 def test_near_copies_in_any_script(spark):
     rng = random.Random(14)
     han = [chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200)]
