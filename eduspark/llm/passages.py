@@ -35,7 +35,7 @@ FILTER_BITS = 1 << 27
 #: above which its windows are compared by their digests instead.
 SORTED, WIDE = 2 << 20, 32 << 20
 #: Bytes scanned at a time, and the bits that a place in such a block needs.
-BLOCK, PLACE_BITS = 1 << 20, 21
+BLOCK, PLACE_BITS = 1 << 19, 20
 _VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, "u8")
 _STRIPPED = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
                           T.StructField("kept", T.BinaryType())])
@@ -257,6 +257,19 @@ def _strip(texts: pa.Array, spans: pa.Array) -> pa.Array:
                                        pa.array(kept, pa.binary())], _STRIPPED.names)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with a key that no other row has, in the order of doc_id.
+
+    An id serves as its own key unless some row lacks one or shares it. Then all rows
+    are sorted by id and text, null first, and numbered."""
+    docs = docs.select("doc_id", "text")
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("key", F.col("doc_id"))
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text").asc()]
+    return stored(docs.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("key", F.monotonically_increasing_id()), "numbered")
+
+
 def strip_repeated_passages(docs: DataFrame, wide: int = WIDE) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_removed, n_spans, kept.
 
@@ -264,12 +277,10 @@ def strip_repeated_passages(docs: DataFrame, wide: int = WIDE) -> DataFrame:
     starts earlier: in a document with a smaller doc_id, or before it in the same
     one. All strings are judged on the texts as given. ``kept`` holds the bytes
     that remain; a cut may fall inside a character. Null counts as empty, texts
-    under LENGTH bytes stay whole. Rows of the same doc_id count as one place, so
-    they do not remove each other's text; a null id comes before all others.
+    under LENGTH bytes stay whole. A null id comes before all others. Rows of one id
+    follow each other in a fixed order, so of a repeated row the first stays whole.
     ``wide`` is the most text that one task sorts for a single name."""
-    lowest = F.coalesce("doc_id", F.lit(-(1 << 62)))
-    keyed = docs.select(lowest.alias("doc_id"), "text")
-    spans = (_repeated_spans(keyed, wide).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    stripped = keyed.join(spans, "doc_id", "left").select("doc_id", _strip("text", "spans").alias("s"))
-    return stripped.select(F.expr(f"nullif(doc_id, {-(1 << 62)}L)").alias("doc_id"), "s.*")
+    keyed = _keyed(docs)
+    spans = (_repeated_spans(keyed.select(F.col("key").alias("doc_id"), "text"), wide)
+             .groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    return keyed.join(spans, "key", "left").select("doc_id", _strip("text", "spans").alias("s")).select("doc_id", "s.*")
