@@ -8,6 +8,7 @@ sum per domain and only the step vectors stay in the session."""
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .stored import stored
+from .words import hashed_words
 
 #: Buckets for hashed byte pairs, labelled texts used for training, and how many of
 #: them each domain may give however many domains there are.
 FEATURES, SAMPLE, LEAST = 4096, 2000, 200
 #: Gradient steps at most, and the relative miss at which the fit is final.
 MAX_STEPS, TOLERANCE = 25, 1e-4
-_WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+#: Least share of all tokens whose miss is reported.
+WARNED = 0.005
 _ESTIMATE = T.StructType([T.StructField("tokens", T.LongType()),
                           T.StructField("domains", T.ArrayType(T.DoubleType()))])
 
@@ -39,12 +42,6 @@ def _features(text: bytes) -> np.ndarray:
     return np.sqrt(counts / counts.sum()).astype("f4")
 
 
-def _tokens(text: bytes) -> int:
-    """Words separated by white space."""
-    white = _WHITE[np.frombuffer(text, "u1")]
-    return int((white[:-1] & ~white[1:]).sum() + (not white[0])) if len(white) else 0
-
-
 @dataclass
 class DomainModel:
     """Softmax regression on byte pairs."""
@@ -94,12 +91,14 @@ def train_domains(labelled: DataFrame, sample: int = SAMPLE, least: int = LEAST)
 
 
 def estimates(model: DomainModel, text: Column) -> Column:
-    """Struct of a text's tokens and its probability of each domain."""
+    """Struct of a text's tokens (its words, in scripts without spaces its
+    characters) and its probability of each domain."""
     @F.arrow_udf(_ESTIMATE)
     def estimate(texts: pa.Array) -> pa.Array:
         raw = [x.as_buffer().to_pybytes() if x.is_valid else b"" for x in texts.cast(pa.large_binary())]
+        tokens = np.concatenate([np.diff(starts) for _, starts in hashed_words(texts)] or [[]])
         return pa.StructArray.from_arrays(
-            [pa.array(map(_tokens, raw), pa.int64()),
+            [pa.array(tokens.astype("i8")),
              pa.array([model.posterior(x) for x in raw], pa.list_(pa.float64()))], ["tokens", "domains"])
 
     return estimate(text)
@@ -121,7 +120,9 @@ def fit_rates(found: DataFrame, weights: np.ndarray, lowest: float = 0.0) -> lis
 
     Targets are ``weights`` times all tokens; with a ``lowest`` rate above 0 they
     grow together until every domain may keep at least that much. Each step is
-    scaled by the domains' second moments, which makes a step length of 1 safe."""
+    scaled by the domains' second moments, which makes a step length of 1 safe.
+    Targets that no rates can meet, as when every text of a domain may belong to
+    another, are met as nearly as they can be; a warning names the largest miss."""
     n = len(weights)
     p = [F.col("domains")[k] for k in range(n)]
     moments = found.agg(*(F.coalesce(F.sum(F.col("tokens") * p[a] * p[b]), F.lit(0.0))
@@ -135,6 +136,8 @@ def fit_rates(found: DataFrame, weights: np.ndarray, lowest: float = 0.0) -> lis
         steps.append(back @ (target - now))
         drawn = _rate(F.col("domains"), steps, lowest) * F.col("tokens")
         now = np.array(found.agg(*(F.sum(drawn * x) for x in p)).first(), "f8")
+    if (miss := np.abs(target - now).max() / max(total, 1e-9)) > WARNED:
+        warnings.warn(f"after {len(steps)} steps a domain misses its target by {miss:.1%} of all tokens", stacklevel=2)
     return steps
 
 

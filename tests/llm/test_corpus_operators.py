@@ -182,6 +182,16 @@ def test_repeated_passages(docs, empty, wide):
     assert passages.strip_repeated_passages(empty).count() == 0
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    rng = random.Random(16)
+    own = [" ".join(words(rng, 60)) for _ in range(5)]
+    rows = [(7, own[0]), (7, own[1] + own[1]), (None, own[2]), (None, own[3]), (9, own[4]), (9, own[4]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((str(r.doc_id), bytes(r.kept).decode()) for r in passages.strip_repeated_passages(docs).collect())
+    assert got == sorted([("7", own[0]), ("7", own[1]), ("None", own[2]), ("None", own[3]), ("9", own[4]), ("9", ""),
+                          ("None", "")])
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     for _ in range(100):
@@ -358,3 +368,10 @@ def test_fingerprints(spark, docs, empty):
     assert marked.where("coalesce(text, '') = ''").select("f").distinct().count() == 1
     assert {r[0] for r in marked.select(likeness("f", "f")).collect()} == {1.0}
     assert empty.select(fingerprint("text")).count() == 0
+
+
+def test_a_missed_target_is_reported(spark):
+    """No rates give a domain more than its only texts hold, if these belong half to another."""
+    found = spark.createDataFrame([(100, [0.5, 0.5])] * 4, "tokens long, domains array<double>")
+    with pytest.warns(UserWarning, match="misses its target"):
+        mixing.fit_rates(found, np.array([0.9, 0.1]))
