@@ -23,21 +23,6 @@ def title_case(c: Column) -> Column:
     return F.initcap(collapse_ws(c))
 
 
-def clean_text(c: Column, case: str = "title", remove_special: bool = False) -> Column:
-    """General text cleaner: collapse white space, apply a case, optionally
-    drop everything that is not a word character or space."""
-    out = collapse_ws(c)
-    if case == "upper":
-        out = F.upper(out)
-    elif case == "lower":
-        out = F.lower(out)
-    elif case == "title":
-        out = F.initcap(out)
-    if remove_special:
-        out = F.regexp_replace(out, r"[^\w\s]", "")
-    return out
-
-
 def clean_id(c: Column) -> Column:
     """Identifier as trimmed upper-case text."""
     return F.upper(F.trim(c.cast("string")))

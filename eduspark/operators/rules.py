@@ -8,9 +8,11 @@ Python and no driver loop."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +51,31 @@ def require_columns(df: DataFrame, required: Sequence[str]) -> None:
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"Missing required columns: {', '.join(missing)}")
+
+
+@dataclass(frozen=True)
+class BatchRule:
+    """A user's own check: ``fails`` takes a pandas DataFrame with any number of a
+    table's rows and returns for each whether it breaks the rule."""
+    name: str
+    fails: Callable[[pd.DataFrame], pd.Series]
+
+
+def failed_functions(df: DataFrame, rules: Sequence[BatchRule]) -> Column:
+    """Names of the user's rules that a row of ``df`` breaks, in listed order. All of
+    them run in one pass; an error in one names it."""
+    def check(rows: pd.DataFrame) -> pd.Series:
+        found = [[] for _ in range(len(rows))]
+        for rule in rules:
+            try:
+                fails = np.asarray(rule.fails(rows), bool)
+                if fails.shape != (len(rows),):
+                    raise ValueError(f"{len(rows)} rows gave {fails.shape} answers")
+            except Exception as error:
+                raise RuntimeError(f"rule {rule.name}: {type(error).__name__}: {error}") from error
+            for k in np.flatnonzero(fails):
+                found[k].append(rule.name)
+        return pd.Series(found)
+
+    check.__annotations__ = {"rows": pd.DataFrame, "return": pd.Series}
+    return F.pandas_udf(check, "array<string>")(F.struct(*df.columns))

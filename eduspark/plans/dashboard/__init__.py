@@ -10,10 +10,11 @@ from .regions import (division_attendance_months, division_yearly_rollup, monthl
                       school_enrollment_capacity, transfer_flows)
 from .students import (class_school_ranks, performance_dashboard_rows, results_with_student_history,
                        student_performance_rollup)
+from .text_search import student_text_search
 
 __all__ = ["approx_distinct_students", "approx_score_quantiles", "class_summary", "division_subject_heatmap",
            "filter_options", "performance_key_metrics", "school_performance_rollup", "score_box_stats",
            "student_demographic_summary", "student_search",
            "division_attendance_months", "division_yearly_rollup", "monthly_score_trend", "regional_resources",
            "school_enrollment_capacity", "transfer_flows", "class_school_ranks", "performance_dashboard_rows",
-           "results_with_student_history", "student_performance_rollup"]
+           "results_with_student_history", "student_performance_rollup", "student_text_search"]

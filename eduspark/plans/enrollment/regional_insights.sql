@@ -40,7 +40,8 @@ rtg AS (
   SELECT *, round((enrollments - lag(enrollments) OVER w) * 100.0 / lag(enrollments) OVER w, 2) AS growth_pct
   FROM rt WINDOW w AS (PARTITION BY division ORDER BY enrollment_year)
 ),
-y AS (SELECT * FROM rtg WHERE enrollment_year = (SELECT max(enrollment_year) FROM rtg))
+y AS (SELECT * FROM rtg WHERE enrollment_year = (SELECT max(enrollment_year) FROM rtg
+                                                     WHERE enrollment_year BETWEEN 2000 AND 2026))
 SELECT (SELECT max(enrollment_year) FROM y) AS year,
        (SELECT division FROM y WHERE growth_pct IS NOT NULL ORDER BY growth_pct DESC, division LIMIT 1) AS best_division,
        (SELECT max(growth_pct) FROM y) AS best_growth,

@@ -56,10 +56,10 @@ def _cleaned_student() -> list:
         F.lit("active").alias("status")]
 
 
-def clean_students(raw: DataFrame) -> DataFrame:
-    """Current cleaned row per student id."""
+def clean_students(raw: DataFrame, *kept: str) -> DataFrame:
+    """Current cleaned row per student id, with the raw columns ``kept``."""
     require_columns(raw, REQUIRED_COLUMNS["students"])
-    return current_student_versions(raw).select(*_cleaned_student())
+    return current_student_versions(raw).select(*_cleaned_student(), *kept)
 
 
 def student_rules(as_of: str = DEFAULT_AS_OF) -> list[Rule]:

@@ -11,12 +11,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (Imputer, OneHotEncoder, QuantileDiscretizer, StandardScaler, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ...session import new_work_dir
 from ...sources.tables import Tables
 from ..profiles import SUBJECTS, split_flag
 
@@ -28,7 +30,8 @@ SEED = 42
 PARTNERS = 10_000
 
 
-def _frame(spark: SparkSession, base_dir: str) -> DataFrame:
+def profile_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles with the columns that the models' feature stages read."""
     p = Tables(spark, base_dir).student_profiles
     rate = F.when(F.col("total_school_days") > 0, F.col("days_present") / F.col("total_school_days"))
     p = p.withColumn("attendance_rate", rate)
@@ -39,15 +42,18 @@ def _frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.withColumn("is_test", split_flag(F.col("student_id"), 20, SEED))
 
 
-def feature_stages(numeric: list[str]) -> list:
-    """Impute (training means), index and one-hot encode, assemble, scale."""
+def feature_stages(numeric: list[str], quartiles: tuple[str, ...] = ()) -> list:
+    """Impute (training means), index and one-hot encode, assemble, scale. Columns in
+    ``quartiles`` also enter as their quarter of the training rows."""
     imputed = [f"{c}_imp" for c in numeric]
     idx = [f"{c}_idx" for c in CATEGORICAL]
     ohe = [f"{c}_ohe" for c in CATEGORICAL]
-    return [Imputer(inputCols=numeric, outputCols=imputed, strategy="mean"),
+    return [*([Imputer(inputCols=numeric, outputCols=imputed, strategy="mean")] if numeric else []),
             StringIndexer(inputCols=CATEGORICAL, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True),
-            VectorAssembler(inputCols=imputed + ohe, outputCol="raw_features"),
+            *(QuantileDiscretizer(inputCol=f"{c}_imp", outputCol=f"{c}_quartile", numBuckets=4, relativeError=0.001)
+              for c in quartiles),
+            VectorAssembler(inputCols=imputed + ohe + [f"{c}_quartile" for c in quartiles], outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)]
 
 
@@ -69,20 +75,26 @@ def _fit(train: DataFrame, numeric: list[str], model) -> PipelineModel:
     return Pipeline(stages=[*feature_stages(numeric), model]).fit(train)
 
 
-def _prepared(df: DataFrame, numeric: list[str]) -> DataFrame:
-    """``df`` with its feature vectors, fitted on the training rows, in memory."""
+def _prepared(df: DataFrame, numeric: list[str]) -> tuple[PipelineModel, DataFrame]:
+    """Feature stages fitted on the training rows, and ``df`` with its feature
+    vectors, in memory."""
     stages = Pipeline(stages=feature_stages(numeric)).fit(df.filter(~F.col("is_test")))
-    return stages.transform(df).select("gpa", "dropout_risk", "is_test", "features").persist()
+    return stages, stages.transform(df).select("gpa", "dropout_risk", "is_test", "features").persist()
 
 
-def gpa_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out RMSE, MAE and R2 of five GPA regressors."""
-    df = _prepared(_frame(spark, base_dir).filter(F.col("gpa").isNotNull()), NUMERIC)
+def gpa_regression(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Held-out RMSE, MAE and R2 of five GPA regressors. Each fitted model is saved
+    below ``target`` under its name, as a ``PipelineModel`` with its imputer, encoder
+    and scaler, which scores raw profile rows."""
+    target = target or new_work_dir(spark, "gpa-models")
+    stages, df = _prepared(profile_features(spark, base_dir).filter(F.col("gpa").isNotNull()), NUMERIC)
     train, test = df.filter(~F.col("is_test")), df.filter(F.col("is_test"))
     error = F.col("prediction") - F.col("gpa")
     rows = []
     for name, make in REGRESSORS.items():
-        scores = make().fit(train).transform(test).agg(
+        model = make().fit(train)
+        PipelineModel([*stages.stages, model]).write().overwrite().save(f"{target}/{name}")
+        scores = model.transform(test).agg(
             F.sqrt(F.avg(error * error)), F.avg(F.abs(error)),
             1 - F.try_divide(F.avg(error * error), F.var_pop("gpa"))).first()
         rows.append((name, *scores))
@@ -90,25 +102,33 @@ def gpa_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, rmse double, mae double, r2 double")
 
 
-def dropout_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out AUC and confusion counts at threshold 0.5 of three dropout
-    classifiers (GPA is a feature here)."""
-    df = _prepared(_frame(spark, base_dir).withColumn("dropout_risk", F.col("dropout_risk").cast("double")),
-                   [*NUMERIC, "gpa"])
+def dropout_predictions(spark: SparkSession, base_dir: str):
+    """Name, held-out AUC and held-out rows with their ``probability`` for each of
+    the dropout classifiers (GPA is a feature here)."""
+    _, df = _prepared(profile_features(spark, base_dir).withColumn("dropout_risk", F.col("dropout_risk").cast("double")),
+                      [*NUMERIC, "gpa"])
     train, test = df.filter(~F.col("is_test")), df.filter(F.col("is_test"))
-    y, yhat = F.col("dropout_risk") == 1, vector_to_array("probability")[1] >= 0.5
-    rows = []
+    # One bin for each distinct score, as in the curve's own counts.
+    evaluator = BinaryClassificationEvaluator(labelCol="dropout_risk", rawPredictionCol="probability", numBins=0)
     for name, make in CLASSIFIERS.items():
-        pred = make().fit(train).transform(test)
-        auc = BinaryClassificationEvaluator(labelCol="dropout_risk", rawPredictionCol="rawPrediction").evaluate(pred)
-        rows.append((name, float(auc), *pred.agg(F.count_if(y & yhat), F.count_if(~y & yhat),
-                                                 F.count_if(~y & ~yhat), F.count_if(y & ~yhat)).first()))
+        found = make().fit(train).transform(test)
+        yield name, float(evaluator.evaluate(found)), found.select(
+            "dropout_risk", vector_to_array("probability")[1].alias("probability"))
     df.unpersist()
+
+
+def dropout_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out AUC and confusion counts at threshold 0.5 of three dropout
+    classifiers."""
+    y, yhat = F.col("dropout_risk") == 1, F.col("probability") >= 0.5
+    rows = [(name, auc, *found.agg(F.count_if(y & yhat), F.count_if(~y & yhat),
+                                   F.count_if(~y & ~yhat), F.count_if(y & ~yhat)).first())
+            for name, auc, found in dropout_predictions(spark, base_dir)]
     return spark.createDataFrame(rows, "model string, auc double, tp long, fp long, tn long, fn long")
 
 
 def _risk_models(spark: SparkSession, base_dir: str):
-    df = _frame(spark, base_dir).withColumn("dropout_risk", F.col("dropout_risk").cast("double"))
+    df = profile_features(spark, base_dir).withColumn("dropout_risk", F.col("dropout_risk").cast("double"))
     train = df.filter(~F.col("is_test"))
     gpa_model = _fit(train.filter(F.col("gpa").isNotNull()), NUMERIC, REGRESSORS["ridge"]())
     risk_model = _fit(train, [*NUMERIC, "gpa"], CLASSIFIERS["logistic"]())
@@ -154,7 +174,7 @@ def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 10
     """Mean and deviation over ``repeats`` of the held-out RMSE increase when
     one feature is shuffled, for the linear GPA model. All features and repeats
     are scored in one job."""
-    df = _frame(spark, base_dir).filter(F.col("gpa").isNotNull())
+    df = profile_features(spark, base_dir).filter(F.col("gpa").isNotNull())
     test = df.filter(F.col("is_test"))
     model = _fit(df.filter(~F.col("is_test")), NUMERIC, REGRESSORS["linear"]())
     rmse = F.sqrt(F.avg((F.col("prediction") - F.col("gpa")) ** 2))
@@ -175,7 +195,7 @@ def student_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFram
     """K-means segments of student-years on standardised GPA, attendance and
     subject scores, labelled by mean GPA rank."""
     cols = ["gpa", "attendance_rate", *SUBJECTS]
-    df = _frame(spark, base_dir).dropna(subset=cols)
+    df = profile_features(spark, base_dir).dropna(subset=cols)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
                             KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment")])

@@ -98,7 +98,8 @@ def _rank_sums(df: DataFrame, group_col: str) -> tuple[DataFrame, DataFrame]:
 def group_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tests of GPA differences: pooled two-sample t and Mann-Whitney U for
     Female against Male, one-way ANOVA across divisions and Kruskal-Wallis H
-    across socioeconomic groups, each with its p-value."""
+    across socioeconomic groups, each with its p-value. Statistic and p-value are
+    null where too few rows or equal values leave nothing to compare."""
     p = _profiles(spark, base_dir).filter(F.col("gpa").isNotNull())
 
     # Pooled t-test, Female vs Male.
@@ -108,8 +109,9 @@ def group_tests(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.avg(F.when(F.col("gender") == s, F.col("gpa"))).alias(f"m_{s}") for s in ("Female", "Male")],
         *[F.var_samp(F.when(F.col("gender") == s, F.col("gpa"))).alias(f"v_{s}") for s in ("Female", "Male")])
     n1, n2 = F.col("n_Female"), F.col("n_Male")
-    sp2 = ((n1 - 1) * F.col("v_Female") + (n2 - 1) * F.col("v_Male")) / (n1 + n2 - 2)
-    t_stat = (F.col("m_Female") - F.col("m_Male")) / F.sqrt(sp2 * (F.lit(1.0) / n1 + F.lit(1.0) / n2))
+    sp2 = ((n1 - 1) * F.col("v_Female") + (n2 - 1) * F.col("v_Male")) * F.try_divide(F.lit(1.0), n1 + n2 - 2)
+    t_stat = F.try_divide(F.col("m_Female") - F.col("m_Male"),
+                          F.sqrt(sp2 * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2))))
     t_row = g.select(F.lit("t").alias("test"), t_stat.alias("statistic"),
                      (n1 + n2 - 2).cast("double").alias("df"), F.lit(None).cast("double").alias("df2"),
                      (n1 + n2).alias("n"), F.lit("t").alias("law"))
@@ -123,7 +125,7 @@ def group_tests(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.col("n_g") * F.pow(F.col("m_g") - F.col("gm"), 2)).alias("ssb"),
         F.sum(F.coalesce((F.col("n_g") - 1) * F.col("v_g"), F.lit(0.0))).alias("ssw"),
         F.count(F.lit(1)).alias("k"), F.first("N").alias("N"))
-    f_stat = (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw") / (F.col("N") - F.col("k")))
+    f_stat = F.try_divide(F.try_divide("ssb", F.col("k") - 1), F.try_divide("ssw", F.col("N") - F.col("k")))
     anova_row = a.select(F.lit("anova").alias("test"), f_stat.alias("statistic"),
                          (F.col("k") - 1).cast("double").alias("df"),
                          (F.col("N") - F.col("k")).cast("double").alias("df2"), F.col("N").alias("n"),
@@ -131,14 +133,15 @@ def group_tests(spark: SparkSession, base_dir: str) -> DataFrame:
 
     # Mann-Whitney U of the Female group, normal approximation with ties.
     sums, ties = _rank_sums(fm, "gender")
-    mw = sums.crossJoin(ties).groupBy("tie", "N").agg(
+    mw = sums.crossJoin(ties).agg(
+        F.first("tie").alias("tie"), F.coalesce(F.first("N"), F.lit(0)).alias("N"),
         F.max(F.when(F.col("gender") == "Female", F.col("n_g"))).alias("n1"),
         F.max(F.when(F.col("gender") == "Male", F.col("n_g"))).alias("n2"),
         F.max(F.when(F.col("gender") == "Female", F.col("r_g"))).alias("r1"))
     u = F.col("r1") - F.col("n1") * (F.col("n1") + 1) / 2.0
     sigma = F.sqrt(F.col("n1") * F.col("n2") / 12.0
-                   * ((F.col("N") + 1) - F.col("tie") / (F.col("N") * (F.col("N") - 1))))
-    z = (u - F.col("n1") * F.col("n2") / 2.0) / sigma
+                   * ((F.col("N") + 1) - F.try_divide("tie", F.col("N") * (F.col("N") - 1))))
+    z = F.try_divide(u - F.col("n1") * F.col("n2") / 2.0, sigma)
     mw_row = mw.select(F.lit("mann_whitney").alias("test"), u.alias("statistic"),
                        F.lit(None).cast("double").alias("df"), z.alias("df2"), F.col("N").alias("n"),
                        F.lit("z").alias("law"))
@@ -146,11 +149,12 @@ def group_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     # Kruskal-Wallis H across socioeconomic groups, tie corrected.
     ses = p.filter(F.col("socioeconomic_status").isNotNull())
     ksums, kties = _rank_sums(ses, "socioeconomic_status")
-    kw = ksums.crossJoin(kties).groupBy("tie", "N").agg(
+    kw = ksums.crossJoin(kties).agg(
+        F.first("tie").alias("tie"), F.coalesce(F.first("N"), F.lit(0)).alias("N"),
         F.sum(F.pow(F.col("r_g"), 2) / F.col("n_g")).alias("s"), F.count(F.lit(1)).alias("k"))
     big_n = F.col("N").cast("double")
-    h = (F.lit(12.0) / (big_n * (big_n + 1)) * F.col("s") - 3 * (big_n + 1)) \
-        / (F.lit(1.0) - F.col("tie") / (F.pow(big_n, 3) - big_n))
+    h = F.try_divide(F.try_divide(F.lit(12.0), big_n * (big_n + 1)) * F.col("s") - 3 * (big_n + 1),
+                     F.lit(1.0) - F.try_divide("tie", F.pow(big_n, 3) - big_n))
     kw_row = kw.select(F.lit("kruskal").alias("test"), h.alias("statistic"),
                        (F.col("k") - 1).cast("double").alias("df"), F.lit(None).cast("double").alias("df2"),
                        F.col("N").alias("n"), F.lit("chi2").alias("law"))
@@ -160,8 +164,8 @@ def group_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     stat_for_p = F.when(F.col("law") == "z", F.col("df2")).otherwise(F.col("statistic"))
     d2 = F.when(F.col("law") == "z", F.lit(0.0)).otherwise(F.col("df2"))
     return tests.select("test", "statistic", "df",
-                        p_value_col(F.col("law"), stat_for_p, F.coalesce("df", F.lit(0.0)),
-                                    F.coalesce(d2, F.lit(0.0))).alias("p_value"),
+                        F.nanvl(p_value_col(F.col("law"), stat_for_p, F.coalesce("df", F.lit(0.0)),
+                                            F.coalesce(d2, F.lit(0.0))), F.lit(None).cast("double")).alias("p_value"),
                         F.col("n").cast("bigint").alias("n"))
 
 
@@ -190,7 +194,7 @@ def describe_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     qs = quantile_columns(long, ["column"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     return (basic.join(qs, "column")
                  .select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max",
-                         (F.col("std") / F.col("mean")).alias("cv")))
+                         F.try_divide("std", "mean").alias("cv")))
 
 
 def _gpa_ranks(p: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions import codes, text
+from ...operators.dedupe import latest_per_key
 from ...session import new_work_dir
 from ...sources import sinks
 from ...sources.tables import Tables
@@ -121,10 +122,10 @@ def merge_teacher_versions(existing: DataFrame | None, versions: DataFrame,
                            loaded_at: str = "2025-01-01 00:00:00") -> DataFrame:
     """Merge a batch of raw teacher versions into the stored dimension.
 
-    Per teacher, the batch versions newer than the current row are ordered
-    (updated_at, created_at, tracked values as text) after that current row;
-    a version opens a row when its tracked values differ from the previous
-    one. The current row is closed at the first newly opened row. Untouched
+    Of versions with the same updated_at the one created last counts, then the one
+    with the greatest values. Per teacher, those newer than the current row follow
+    it in order; a version opens a row when its tracked values differ from the
+    previous one. The current row is closed at the first newly opened row. Untouched
     rows keep their first-load time. Running the same batch again changes
     nothing: its versions are no newer than the rows they opened, or equal to
     them."""
@@ -132,22 +133,22 @@ def merge_teacher_versions(existing: DataFrame | None, versions: DataFrame,
     dim = existing if existing is not None else _empty_teacher_dim(spark)
     current = dim.filter(F.col("is_current"))
     anchor_from = current.select("teacher_id", F.col("valid_from").alias("_anchor_from"))
-    batch = (versions.filter(F.col("teacher_id").isNotNull())
+    greatest = [F.col(c).desc_nulls_last() for c in ("created_at", *TEACHER_TRACKED, "join_date")]
+    batch = (latest_per_key(versions.filter(F.col("teacher_id").isNotNull()), ["teacher_id", "updated_at"], greatest)
              .join(anchor_from, "teacher_id", "left")
              .filter(F.col("_anchor_from").isNull() | (F.col("updated_at") > F.col("_anchor_from")))
              .select("teacher_id", F.col("updated_at").alias("valid_from"), *TEACHER_TRACKED, "join_date",
-                     F.col("created_at").alias("_created"), F.lit(1).alias("_new")))
+                     F.lit(1).alias("_new")))
     anchors = (current.join(batch.select("teacher_id").distinct(), "teacher_id", "left_semi")
                .select("teacher_id", "valid_from", *TEACHER_TRACKED, "join_date",
-                       F.lit(None).cast("timestamp_ntz").alias("_created"), F.lit(0).alias("_new")))
-    seq = anchors.unionByName(batch).withColumn("_txt", joined_text(TEACHER_TRACKED))
-    w = Window.partitionBy("teacher_id").orderBy("valid_from", "_new", "_created", "_txt")
+                       F.lit(0).alias("_new")))
+    seq = anchors.unionByName(batch)
+    w = Window.partitionBy("teacher_id").orderBy("valid_from")
     prev = {c: F.lag(c).over(w) for c in TEACHER_TRACKED}
     opened = (seq.withColumn("_first", F.lag("valid_from").over(w).isNull())
                  .withColumn("_same", same_values(TEACHER_TRACKED, prev))
                  .filter(F.col("_first") | ~F.col("_same")))
-    wo = Window.partitionBy("teacher_id").orderBy("valid_from", "_new", "_created", "_txt")
-    nxt = F.lead("valid_from").over(wo)
+    nxt = F.lead("valid_from").over(w)
     touched = opened.select(
         "teacher_id", "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current"),
         *TEACHER_TRACKED, "join_date", "_new")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ...functions import codes, grading
 from ...operators.dedupe import false_null_true, latest_per_key, true_false_null
-from ...session import work_root
+from ...session import new_work_dir, work_root
 from ...sources import sinks
 from ...sources.tables import Tables
 from ..current import canonical_schools, current_students
@@ -143,20 +143,34 @@ def lookback_slice(raw: DataFrame, time_col: str, fact: str, as_of: str) -> Data
 
 
 def expire_fact(spark: SparkSession, table: str, fact: str, as_of: str = DEFAULT_AS_OF) -> dict:
-    """Drop the months of ``table`` older than the fact's retention and
-    report how many rows went."""
+    """Drop the months of ``table`` older than the fact's retention, and rows
+    without a month; report how many rows went."""
     cutoff = spark.sql(
         f"SELECT trunc(add_months(DATE'{as_of}', -12 * {RETENTION_YEARS[fact]}), 'MM') AS c").first()[0]
-    deleted = spark.table(table).filter(F.col("month") < F.lit(cutoff)).count()
+    deleted = spark.table(table).filter((F.col("month") < F.lit(cutoff)) | F.col("month").isNull()).count()
     dropped = sinks.drop_partitions_before(spark, table, cutoff, "month")
     return {"fact": fact, "cutoff": cutoff, "deleted_rows": deleted, "dropped_months": dropped}
 
 
-def fact_partition_retention(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Rows per fact and month of the raw records, and whether the month is
-    kept by retention (attendance three years, enrollment and assessment five
-    years, counted from the month of ``as_of``)."""
+def fact_partition_retention(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                             tables: dict[str, str] | None = None, report: str | None = None) -> DataFrame:
+    """Expire the months of the fact tables that retention no longer keeps:
+    attendance three years, enrollment and assessment five years, counted from the
+    month of ``as_of``. Returns the rows per fact and month of the raw records, and
+    whether the month is kept.
+
+    ``tables`` names the table of each fact; without it, new ones are loaded first.
+    How many rows of each fact were deleted is written as Parquet to ``report``."""
     t = Tables(spark, base_dir)
+    if tables is None:
+        tables = {fact: f"{fact}_{uuid.uuid4().hex[:12]}" for fact in RETENTION_YEARS}
+        for fact, load in (("attendances", fct_attendances), ("enrollments", fct_enrollments),
+                           ("assessment_results", fct_assessment_results)):
+            load(spark, base_dir, as_of, tables[fact])
+    gone = [expire_fact(spark, table, fact, as_of) for fact, table in tables.items()]
+    spark.createDataFrame([(g["fact"], g["cutoff"], g["deleted_rows"], len(g["dropped_months"])) for g in gone],
+                          "fact string, cutoff date, deleted_rows bigint, deleted_months int").write.parquet(
+        report or new_work_dir(spark, "retention"))
     parts = [("attendances", t.attendances, "attendance_date"),
              ("enrollments", t.enrollments, "enrollment_date"),
              ("assessment_results", t.assessment_results, "assessment_date")]

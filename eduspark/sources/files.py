@@ -5,25 +5,30 @@ being inferred differently per file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, *, sep: str = ",", encoding: str = "UTF-8",
              header: bool = True, skip_rows: int = 0) -> DataFrame:
-    """CSV file(s) or a folder of CSV files with a header, read with a declared
-    schema. Malformed rows keep nulls in the bad fields (PERMISSIVE).
-    ``skip_rows`` drops that many leading data rows of every file."""
-    df = (spark.read.option("header", header).option("sep", sep).option("encoding", encoding)
-          .option("mode", "PERMISSIVE").schema(schema).csv(path))
-    if skip_rows:
-        df = (df.withColumn("_file", F.input_file_name())
-                .withColumn("_pos", F.monotonically_increasing_id()))
-        from pyspark.sql import Window
-        w = Window.partitionBy("_file").orderBy("_pos")
-        df = df.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") > skip_rows).drop("_file", "_pos", "_n")
-    return df
+    """CSV file(s) or a folder of CSV files, read with a declared schema. Malformed
+    rows keep nulls in the bad fields.
+
+    ``skip_rows`` leaves out that many lines at the top of every file, before the
+    header if there is one. The lines of such files are then read one by one, so
+    they are UTF-8 and no value goes over several lines."""
+    if not skip_rows:
+        return (spark.read.option("header", header).option("sep", sep).option("encoding", encoding)
+                .option("mode", "PERMISSIVE").schema(schema).csv(path))
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start",
+                                         F.monotonically_increasing_id().alias("at"))
+    # Only the first block of a file holds its top.
+    top = Window.partitionBy("file_path").orderBy("at")
+    below = (lines.filter("file_block_start = 0").withColumn("n", F.row_number().over(top))
+             .filter(F.col("n") <= skip_rows + header).select("file_path", "at"))
+    left = lines.join(F.broadcast(below), ["file_path", "at"], "left_anti").filter(F.trim("value") != "")
+    return left.select(F.from_csv("value", schema, {"sep": sep}).alias("r")).select("r.*")
 
 
 def read_json_envelope(spark: SparkSession, path: str, record_schema: str) -> DataFrame:

@@ -79,14 +79,16 @@ def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame, key:
 
 
 def drop_partitions_before(spark: SparkSession, table: str, cutoff, partition_col: str = "month") -> list[str]:
-    """Drop every partition whose value is before ``cutoff`` through the
+    """Drop every partition whose value is before ``cutoff`` or missing through the
     catalog (metadata and files). Returns the dropped partition values."""
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     dropped = []
     for p in parts:
         m = re.fullmatch(rf"{partition_col}=(.*)", p)
-        if m and m.group(1) < str(cutoff):
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = DATE'{m.group(1)}')")
+        missing = bool(m) and m.group(1) in ("null", "__HIVE_DEFAULT_PARTITION__")
+        if m and (missing or m.group(1) < str(cutoff)):
+            value = "null" if missing else f"DATE'{m.group(1)}'"
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = {value})")
             dropped.append(m.group(1))
     return dropped
 
@@ -100,6 +102,11 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
+
+
 def committed_versions(spark: SparkSession, base: str) -> list[int]:
     """Version numbers below ``base`` whose write has been committed."""
     fs, root = file_system(spark, base)

@@ -11,12 +11,14 @@ from ..plans.warehouse.facts import attendance_status
 from ..operators.dedupe import false_null_true, latest_per_key, true_false_null
 from ..session import new_work_dir
 from ..sources.schemas import schema_of
-from ..sources.sinks import file_system
+from ..sources.sinks import path_exists
 from ..sources.tables import Tables, table_path
 
 ACCESS_LINE = r"^(GET|POST|PUT|PATCH|DELETE|HEAD|OPTIONS) (\S+) (\d{3}) (\d+)ms$"
 APP_LINE = r"^(\d{4}-\d{2}-\d{2}T\S+)\s+([A-Za-z]+)\s+(\S+)\s+(.*)$"
 DB_LINE = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) UTC \[(\d+)\] ([A-Za-z]+):\s*(.*)$"
+#: How late log lines may arrive before the alert streams forget their windows.
+LOG_LATENESS = "1 day"
 ERROR_LEVELS = ["ERROR", "CRITICAL", "FATAL"]
 
 
@@ -48,36 +50,59 @@ def with_lateness(rows: DataFrame, column: str, watermark: str | None) -> DataFr
     return rows.withColumn(column, F.col(column).cast("timestamp")).withWatermark(column, watermark)
 
 
-def run_alert_stream(spark: SparkSession, base_dir: str, work: str, table: str, windows_fn,
+def _alerting(windows: DataFrame, condition, every: bool) -> DataFrame:
+    """Windows that meet ``condition``, or every one with a column ``stands``."""
+    return windows.withColumn("stands", F.coalesce(condition, F.lit(False))) if every else windows.filter(condition)
+
+
+def run_alert_stream(spark: SparkSession, base_dir: str, work: str, table: str, windows_fn, severity: str,
                      watermark: str | None = None) -> str:
-    """Read ``table`` as a stream, find its alert windows and write them to the
+    """Read ``table`` as a stream, find its alert windows and keep them in the
     alert sink below ``work``, which is returned; a later run goes on from there.
 
-    Without a watermark no late row is dropped and each batch writes all alerts
-    so far. With one, state is bounded and each batch adds the windows that
-    closed since the last."""
+    The sink holds each alert once, by its window and subject, with ``severity``.
+    A window that changes replaces its alert; one that no longer meets the condition
+    keeps its row with ``stands`` false. Each batch touches only the days of its
+    windows. Without a watermark no late row is dropped."""
     sink = f"{work}/alerts"
-    alerts = windows_fn(read_stream(spark, base_dir, table), watermark=watermark)
-    alerts = alerts.withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
+    changed = windows_fn(read_stream(spark, base_dir, table), watermark=watermark, every=True)
+    changed = changed.withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
+    keys = [c for c in changed.columns if c in ("window_start", "ip_address", "pod")]
 
     def write(batch: DataFrame, batch_id: int):
-        # A replayed batch writes its own folder again.
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:010d}")
+        # A batch that is run again replaces what its first run left.
+        new = f"{work}/changes/{batch_id}"
+        (batch.withColumn("severity", F.lit(severity)).withColumn("day", F.to_date("window_start"))
+         .write.mode("overwrite").parquet(new))
+        new = spark.read.parquet(new)
+        if path_exists(spark, sink):
+            days = [r[0] for r in new.select("day").distinct().collect()]
+            held = spark.read.schema(new.schema).parquet(sink).filter(F.col("day").isin(days))
+            known = new.join(held.select(*keys, F.lit(True).alias("known")), keys, "left")
+            merged = held.join(new, keys, "left_anti").unionByName(known.filter("stands or known").drop("known"))
+        else:
+            merged = new.filter("stands")
+        merged.write.mode("overwrite").parquet(f"{work}/merged/{batch_id}")
+        (spark.read.schema(new.schema).parquet(f"{work}/merged/{batch_id}").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(sink))
 
-    mode = "append" if watermark else "complete"
-    _run(alerts.writeStream.outputMode(mode).foreachBatch(write), f"{work}/checkpoint")
+    _run(changed.writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
     return sink
 
 
-def _alerts(spark: SparkSession, base_dir: str, table: str, windows_fn, watermark: str | None,
+def alerts(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """Alerts of a sink that stand."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], f"{schema}, severity string")
+    stored = spark.read.schema(f"{schema}, severity string, stands boolean, day date").parquet(sink)
+    return stored.filter("stands").drop("stands", "day")
+
+
+def _alerts(spark: SparkSession, base_dir: str, table: str, windows_fn, severity: str, watermark: str | None,
             schema: str) -> DataFrame:
     """Alerts in the sink of a new run."""
-    sink = run_alert_stream(spark, base_dir, new_work_dir(spark, "alerts"), table, windows_fn, watermark)
-    fs, folder = file_system(spark, sink)
-    batches = sorted(x.getPath().toString() for x in fs.listStatus(folder)) if fs.exists(folder) else []
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*(batches if watermark else batches[-1:]))
+    sink = run_alert_stream(spark, base_dir, new_work_dir(spark, "alerts"), table, windows_fn, severity, watermark)
+    return alerts(spark, sink, schema).drop("severity")
 
 
 # ----------------------------------------------------------------- audit alerts
@@ -87,37 +112,38 @@ def failed_logins(events: DataFrame) -> DataFrame:
                          & (F.col("success") == F.lit(False)) & F.col("ip_address").isNotNull())
 
 
-def login_failure_windows(events: DataFrame, threshold: int = 5, watermark: str | None = None) -> DataFrame:
+def login_failure_windows(events: DataFrame, threshold: int = 5, watermark: str | None = None,
+                          every: bool = False) -> DataFrame:
     """Addresses with ``threshold`` or more failed logins in a one-hour window
     sliding by five minutes (works on batch and streaming input)."""
-    return (with_lateness(failed_logins(events), "timestamp", watermark)
-            .groupBy("ip_address", F.window("timestamp", "1 hour", "5 minutes").alias("w"))
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .filter(F.col("failures") >= threshold)
-            .select("ip_address", F.col("w.start").alias("window_start"), "failures"))
+    windows = (with_lateness(failed_logins(events), "timestamp", watermark)
+               .groupBy("ip_address", F.window("timestamp", "1 hour", "5 minutes").alias("w"))
+               .agg(F.count(F.lit(1)).alias("failures"))
+               .select("ip_address", F.col("w.start").alias("window_start"), "failures"))
+    return _alerting(windows, F.col("failures") >= threshold, every)
 
 
-def mfa_failure_windows(events: DataFrame, threshold: int = 10, watermark: str | None = None) -> DataFrame:
+def mfa_failure_windows(events: DataFrame, threshold: int = 10, watermark: str | None = None,
+                        every: bool = False) -> DataFrame:
     """One-hour windows sliding by five minutes with ``threshold`` or more
     failed second-factor events."""
     mfa = events.filter((F.col("event_type") == "security") & F.col("action").like("%mfa%failed%"))
-    return (with_lateness(mfa, "timestamp", watermark).groupBy(F.window("timestamp", "1 hour", "5 minutes").alias("w"))
-               .agg(F.count(F.lit(1)).alias("failures"))
-               .filter(F.col("failures") >= threshold)
-               .select(F.col("w.start").alias("window_start"), "failures"))
+    windows = (with_lateness(mfa, "timestamp", watermark).groupBy(F.window("timestamp", "1 hour", "5 minutes").alias("w"))
+               .agg(F.count(F.lit(1)).alias("failures")).select(F.col("w.start").alias("window_start"), "failures"))
+    return _alerting(windows, F.col("failures") >= threshold, every)
 
 
 def failed_login_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
     """Stream audit events and alert on addresses with five or more failed
     logins in any one-hour window sliding by five minutes."""
-    return _alerts(spark, base_dir, "audit_events", login_failure_windows, watermark,
+    return _alerts(spark, base_dir, "audit_events", login_failure_windows, "high", watermark,
                    "ip_address string, window_start timestamp_ntz, failures bigint")
 
 
 def mfa_failure_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
     """Stream audit events and alert on one-hour windows (sliding by five
     minutes) holding ten or more failed second-factor events."""
-    return _alerts(spark, base_dir, "audit_events", mfa_failure_windows, watermark,
+    return _alerts(spark, base_dir, "audit_events", mfa_failure_windows, "high", watermark,
                    "window_start timestamp_ntz, failures bigint")
 
 
@@ -201,49 +227,52 @@ def access_lines(logs: DataFrame, watermark: str | None = None) -> DataFrame:
     return _timed_once(lines, watermark)
 
 
-def error_rate_windows(logs: DataFrame, threshold: float = 0.1, watermark: str | None = None) -> DataFrame:
+def error_rate_windows(logs: DataFrame, threshold: float = 0.1, watermark: str | None = None,
+                       every: bool = False) -> DataFrame:
     agg = access_lines(logs, watermark).groupBy(F.window("event_time", "5 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("errors"))
-    return (agg.withColumn("error_rate", F.col("errors") / F.col("requests"))
-               .filter(F.col("error_rate") > threshold)
-               .select(F.col("w.start").alias("window_start"), "requests", "errors", "error_rate"))
+    rates = agg.select(F.col("w.start").alias("window_start"), "requests", "errors",
+                       (F.col("errors") / F.col("requests")).alias("error_rate"))
+    return _alerting(rates, F.col("error_rate") > threshold, every)
 
 
 def latency_windows(logs: DataFrame, limit_ms: int = 1000, accuracy: int = 1000,
-                    watermark: str | None = None) -> DataFrame:
+                    watermark: str | None = None, every: bool = False) -> DataFrame:
     agg = access_lines(logs, watermark).groupBy(F.window("event_time", "5 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.percentile_approx("latency_ms", 0.95, accuracy).cast("bigint").alias("p95_ms"))
-    return agg.filter(F.col("p95_ms") > limit_ms).select(F.col("w.start").alias("window_start"), "requests", "p95_ms")
+    return _alerting(agg.select(F.col("w.start").alias("window_start"), "requests", "p95_ms"),
+                     F.col("p95_ms") > limit_ms, every)
 
 
-def restart_windows(logs: DataFrame, watermark: str | None = None) -> DataFrame:
+def restart_windows(logs: DataFrame, watermark: str | None = None, every: bool = False) -> DataFrame:
     warnings = parse_log_lines(logs).filter(
         (F.col("logger") == "kubelet.container") & F.lower("message").contains("restart"))
-    return (_timed_once(warnings.select("log_id", "event_time", "pod"), watermark)
-            .groupBy("pod", F.window("event_time", "15 minutes").alias("w"))
-            .agg(F.count(F.lit(1)).alias("restarts"))
-            .select("pod", F.col("w.start").alias("window_start"), "restarts"))
+    windows = (_timed_once(warnings.select("log_id", "event_time", "pod"), watermark)
+               .groupBy("pod", F.window("event_time", "15 minutes").alias("w"))
+               .agg(F.count(F.lit(1)).alias("restarts"))
+               .select("pod", F.col("w.start").alias("window_start"), "restarts"))
+    return _alerting(windows, F.col("restarts") > 0, every)
 
 
-def error_rate_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
+def error_rate_alert(spark: SparkSession, base_dir: str, watermark: str | None = LOG_LATENESS) -> DataFrame:
     """Stream log lines and alert on five-minute windows where more than ten
     percent of access requests answered 5xx."""
-    return _alerts(spark, base_dir, "app_logs", error_rate_windows, watermark,
+    return _alerts(spark, base_dir, "app_logs", error_rate_windows, "critical", watermark,
                    "window_start timestamp_ntz, requests bigint, errors bigint, error_rate double")
 
 
-def latency_p95_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
+def latency_p95_alert(spark: SparkSession, base_dir: str, watermark: str | None = LOG_LATENESS) -> DataFrame:
     """Stream log lines and alert on five-minute windows whose approximate 95th
     percentile latency exceeds one second."""
-    return _alerts(spark, base_dir, "app_logs", latency_windows, watermark,
+    return _alerts(spark, base_dir, "app_logs", latency_windows, "warning", watermark,
                    "window_start timestamp_ntz, requests bigint, p95_ms bigint")
 
 
-def restart_alert(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
+def restart_alert(spark: SparkSession, base_dir: str, watermark: str | None = LOG_LATENESS) -> DataFrame:
     """Stream log lines and alert on fifteen-minute windows per pod with
     container restart warnings."""
-    return _alerts(spark, base_dir, "app_logs", restart_windows, watermark,
+    return _alerts(spark, base_dir, "app_logs", restart_windows, "critical", watermark,
                    "pod string, window_start timestamp_ntz, restarts bigint")
 
 

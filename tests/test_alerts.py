@@ -26,10 +26,10 @@ def line(key, minute, status):
             "line": f"{time} INFO web.access GET /x {status} 12ms"}
 
 
-def test_closed_windows_alert_under_a_watermark(spark, folder):
+def test_open_and_closed_windows_alert_under_a_watermark(spark, folder):
     base = folder(app_logs=[line(1, 1, 500), line(1, 1, 500), line(2, 2, 200), line(3, 40, 503)])
     first = (dt.datetime(2024, 3, 1, 10, 0), 2, 1, 0.5)
     last = (dt.datetime(2024, 3, 1, 10, 40), 1, 1, 1.0)
     assert _rows(jobs.error_rate_alert(spark, base)) == [first, last]
-    assert _rows(jobs.error_rate_alert(spark, base, watermark="10 minutes")) == [first]
+    assert _rows(jobs.error_rate_alert(spark, base, watermark="10 minutes")) == [first, last]
     assert _rows(jobs.failed_login_alert(spark, base, watermark="1 hour")) == []
