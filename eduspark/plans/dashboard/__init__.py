@@ -8,6 +8,7 @@ from .queries import (approx_distinct_students, approx_score_quantiles, class_su
                       student_search)
 from .regions import (division_attendance_months, division_yearly_rollup, monthly_score_trend, regional_resources,
                       school_enrollment_capacity, transfer_flows)
+from .school_months import school_month_summary
 from .students import (class_school_ranks, performance_dashboard_rows, results_with_student_history,
                        student_performance_rollup)
 from .text_search import student_text_search
@@ -17,4 +18,5 @@ __all__ = ["approx_distinct_students", "approx_score_quantiles", "class_summary"
            "student_demographic_summary", "student_search",
            "division_attendance_months", "division_yearly_rollup", "monthly_score_trend", "regional_resources",
            "school_enrollment_capacity", "transfer_flows", "class_school_ranks", "performance_dashboard_rows",
-           "results_with_student_history", "student_performance_rollup", "student_text_search"]
+           "results_with_student_history", "student_performance_rollup", "student_text_search",
+           "school_month_summary"]
