@@ -130,3 +130,9 @@ def is_disabled(c: Column) -> Column:
 def is_urban_place(c: Column) -> Column:
     """Urban when the place name mentions sadar, town or city (case ignored)."""
     return F.coalesce(F.lower(c).rlike("sadar|town|city"), F.lit(False))
+
+
+def income_band(monthly: Column) -> Column:
+    """Band of a family's monthly income in taka."""
+    return (F.when(monthly < 10_000, "Low Income").when(monthly <= 30_000, "Middle Income")
+            .when(monthly > 30_000, "High Income").otherwise("Unknown"))

@@ -13,15 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``keys``: the first row under ``order`` (write the newest
-    first, e.g. ``F.col('updated_at').desc()``, then tie-breakers)."""
+def nth_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The ``n``-th row of each of ``keys`` under ``order``, counted from 1; keys with
+    fewer rows have none. Only the first ``n`` rows of a key leave a task."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn("_pick", F.row_number().over(w))
-              .filter(F.col("_pick") == 1)
+              .filter((F.col("_pick") <= n) & (F.col("_pick") == n))
               .drop("_pick"))
 
 
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per ``keys``: the first row under ``order`` (write the newest
+    first, e.g. ``F.col('updated_at').desc()``, then tie-breakers)."""
+    return nth_per_key(df, keys, order, 1)
+
+
 def false_null_true(c: Column) -> Column:
     """Sort key that puts false first, then null, then true."""
     return F.when(c == F.lit(False), 0).when(c.isNull(), 1).otherwise(2)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ...functions import codes
 from ...functions.grading import safe_ratio
 from ...sources.tables import Tables
-from ..current import canonical_schools, current_enrollments
+from ..current import canonical_schools, current_enrollments, latest_results
 from ..etl.loads import current_student_versions
 from ..warehouse.facts import assessment_fact_rows, attendance_fact_rows
 
@@ -112,3 +112,17 @@ def monthly_score_trend(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count("*").alias("results"), F.avg(score).alias("avg_percentage"),
                  F.stddev_samp(score).alias("std_percentage"), F.count_if("is_passed").alias("passed"))
             .withColumn("pass_rate", safe_ratio(F.col("passed") * 100, F.col("results"))))
+
+
+def division_score_grid(spark: SparkSession, base_dir: str, by: str = "month",
+                        years: tuple[int, int] = (2019, 2024)) -> DataFrame:
+    """Mean percentage of each school division, one column per calendar month
+    (``m01`` to ``m12``) or, by ``year``, per year of ``years`` (``y2019`` and so on).
+    All columns are there whatever the results hold; a mean of nothing is null."""
+    t = Tables(spark, base_dir)
+    date = F.col("assessment_date")
+    names, column = {"month": ([f"m{k:02}" for k in range(1, 13)], F.date_format(date, "'m'MM")),
+                     "year": ([f"y{k}" for k in range(years[0], years[1] + 1)], F.date_format(date, "'y'yyyy"))}[by]
+    divisions = canonical_schools(t.schools).select("school_id", "division").where("division is not null")
+    return (latest_results(t.assessment_results).select("school_id", "percentage", column.alias("at"))
+            .join(divisions, "school_id").groupBy("division").pivot("at", names).agg(F.avg("percentage").cast("double")))

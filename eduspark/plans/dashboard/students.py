@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions import codes, grading
+from ...operators.dedupe import nth_per_key
 from ...sources.tables import Tables
 from ..current import current_enrollments, latest_attendance, latest_results
 from ..etl.loads import clean_students
@@ -156,3 +157,13 @@ def results_with_student_history(spark: SparkSession, base_dir: str) -> DataFram
         "assessment_result_id", "r.student_id", "assessment_date", "percentage",
         F.col("v.version").alias("student_version"), "v.division", "v.socioeconomic_status",
         F.col("v.school_id").alias("home_school_id"))
+
+
+def nth_latest_results(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
+    """Each student's ``n``-th latest result in a subject, by default the one before the
+    last. Results of one day follow their id, the greatest first; those without a date
+    come last."""
+    current = latest_results(Tables(spark, base_dir).assessment_results).where("student_id is not null and subject_id is not null")
+    order = [F.col("assessment_date").desc_nulls_last(), F.col("assessment_result_id").desc()]
+    return nth_per_key(current, ["student_id", "subject_id"], order, n).select(
+        "student_id", "subject_id", "assessment_result_id", "assessment_date", "percentage", "grade_letter")
