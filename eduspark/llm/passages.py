@@ -106,7 +106,8 @@ def _names(docs: DataFrame) -> DataFrame:
 
 
 def _repeating_runs(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """name, doc_id, first, size and text digest of the runs whose name may repeat."""
+    """name, doc_id, first, size and text digest of the runs whose name may repeat.
+    Only runs of one name are compared by their digests, so 64 bits tell them apart."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [[], [], [], [], []]
@@ -117,14 +118,14 @@ def _repeating_runs(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                 out[1].append(np.full(len(first), doc_id, "i8"))
                 out[2].append(first)
                 out[3].append(size)
-                out[4] += [hashlib.blake2b(text[a:a + n], digest_size=16).digest()
+                out[4] += [hashlib.blake2b(text[a:a + n], digest_size=8).digest()
                            for a, n in zip(first.tolist(), size.tolist())]
             if out[4]:
                 yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(x)) for x in out[:4]),
-                                                  pa.array(out[4], pa.binary())],
+                                                  pa.array(np.frombuffer(b"".join(out[4]), "i8"))],
                                                  ["name", "doc_id", "first", "size", "digest"])
 
-    return docs.mapInArrow(scan, "name long, doc_id long, first long, size long, digest binary")
+    return docs.mapInArrow(scan, "name long, doc_id long, first long, size long, digest long")
 
 
 def _run_texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
