@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Long chains of merges have plans whose full text would fill the driver.
+    "spark.sql.maxPlanStringLength": "1m",
 }
 
 

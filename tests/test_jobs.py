@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from eduspark.plans import audit, etl, warehouse
 from eduspark.plans.warehouse.dims import merge_teacher_versions, teacher_dimension_rows
+from eduspark.session import work_root
 from eduspark.sources.tables import Tables
 from eduspark.streaming import jobs
 
@@ -11,6 +12,7 @@ def _rows(df):
 
 
 def test_teacher_dimension_incremental_equals_full(spark, odd):
+    work_root(spark)
     versions = Tables(spark, odd).teachers
     full = teacher_dimension_rows(merge_teacher_versions(None, versions))
     cuts = ["2018-01-01", "2021-06-30"]
@@ -22,7 +24,7 @@ def test_teacher_dimension_incremental_equals_full(spark, odd):
             part = part.filter(F.col("updated_at") > F.lit(lo).cast("timestamp_ntz"))
         if cut:
             part = part.filter(F.col("updated_at") <= F.lit(cut).cast("timestamp_ntz"))
-        dim = merge_teacher_versions(dim, part).cache()
+        dim = merge_teacher_versions(dim, part).checkpoint()
         lo = cut
     assert _rows(teacher_dimension_rows(dim)) == _rows(full)
     again = merge_teacher_versions(dim, versions)
