@@ -23,11 +23,18 @@ from .words import hashed_words
 #: Common notices, by licence. A star marks the words that tell a licence from
 #: others: all of them must be aligned, and no such word (but for numbers) may stand between.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the *Apache License, Version *2.*0", "*Apache License, Version *2.*0"],
+    "Apache-2.0": ["Licensed under the *Apache License, Version *2.*0", "*Apache License, Version *2.*0",
+                   "*Apache *2.*0 License"],
+    "BSL-1.0": ["*Boost Software License Version *1.*0"],
+    "CC0-1.0": ["*CC0 *1.*0 Universal"],
+    "EPL-2.0": ["*Eclipse Public License v *2.*0", "*Eclipse Public License Version *2.*0",
+                "*Eclipse Public License *v2.*0"],
+    "ISC": ["*ISC License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met",
             "Released under the *BSD License", "The *BSD License", "*BSD 2-Clause License", "*BSD 3-Clause License"],
-    "MIT": ["Released under the *MIT License", "The *MIT License", "*MIT License Copyright (c)"],
+    "MIT": ["Released under the *MIT License", "The *MIT License", "*MIT License Copyright (c)", "*MIT License",
+            "*MIT licensed"],
     "MIT-text": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                  "and associated documentation files"],
     "MPL-1.1": ["*Mozilla Public License Version *1.*1"],
@@ -42,7 +49,7 @@ for _kind, _name in {"GPL": "General", "LGPL": "*Lesser General", "AGPL": "*Affe
             f"This work is licensed under the {_title}, version *{_number}",
             f"under the terms of the {_title} as published by the Free Software Foundation, either version *{_number} "
             "of the License, or (at your option) any later version",
-            f"{_title}, version *{_number}", f"{_title} *v{_number}"]
+            f"{_title}, version *{_number}", f"{_title} *v{_number}", f"*{_kind}v{_number}", f"*{_kind} version *{_number}"]
 for _kind, _name in {"BY": "", "BY-SA": "-*ShareAlike", "BY-ND": "-*NoDerivatives", "BY-NC": "-*NonCommercial",
                      "BY-NC-SA": "-*NonCommercial-*ShareAlike", "BY-NC-ND": "-*NonCommercial-*NoDerivatives"}.items():
     for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):

@@ -314,6 +314,15 @@ def test_notices_repeated_in_a_row(spark, times):
     assert [(r.licence, r.coverage, r.first_word) for r in got] == [(x, 1.0, 60) for x in notices]
 
 
+def test_short_notices(spark):
+    filler = " ".join(words(random.Random(17), 30))
+    notices = {"MIT License": "MIT", "MIT licensed": "MIT", "Apache 2.0 license": "Apache-2.0", "CC0 1.0 Universal": "CC0-1.0",
+               "ISC License": "ISC", "Eclipse Public License v2.0": "EPL-2.0", "GPLv3": "GPL-3.0", "GNU GPL version 3": "GPL-3.0",
+               "LGPLv2.1": "LGPL-2.1", "Eclipse Public License v 2.0": "EPL-2.0",
+               "Boost Software License - Version 1.0": "BSL-1.0", "Eclipse Public License v 1.0": None, "a public license": None}
+    assert [r.licence for r in licences_of(spark, [f"{filler} {x} {filler}" for x in notices])] == list(notices.values())
+
+
 def test_notices_are_told_apart_by_their_names(spark):
     notices = {
         "Released under the BSD License": "BSD", "Released under the MIT License": "MIT",
