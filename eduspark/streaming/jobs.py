@@ -20,6 +20,8 @@ DB_LINE = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) UTC \[(\d+)\] ([A-Za-z
 #: How late log lines may arrive before the alert streams forget their windows.
 LOG_LATENESS = "1 day"
 ERROR_LEVELS = ["ERROR", "CRITICAL", "FATAL"]
+#: Attendance rows that a task compares at once.
+ROWS_OF_A_TASK = 500_000
 
 
 def read_stream(spark: SparkSession, base_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -343,14 +345,18 @@ def run_attendance_dedupe_stream(spark: SparkSession, base_dir: str, work: str,
     out = f"{work}/attendances_distinct"
 
     def write(batch: DataFrame, batch_id: int):
-        rows = batch.dropDuplicates().withColumn("recorded_month", F.trunc("recorded_at", "month"))
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(out)
-        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        columns = batch.columns
+        rows = batch.withColumn("recorded_month", F.trunc("recorded_at", "month")).withColumn("new", F.lit(True))
+        if path_exists(spark, out):
             months = [r[0] for r in rows.select("recorded_month").distinct().collect()]
             stored = spark.read.parquet(out).filter(F.col("recorded_month").isin(months))
-            rows = rows.exceptAll(stored.select(*rows.columns)).dropDuplicates()
-        rows.checkpoint(eager=True).write.mode("append").partitionBy("recorded_month").parquet(out)
+            rows = rows.unionByName(stored.withColumn("new", F.lit(False)))
+        # Equal rows share month and hash. However many arrive, a task gets about
+        # ROWS_OF_A_TASK of them, from few months, and so writes few files.
+        place = ["recorded_month", "hash"]
+        dealt = rows.withColumn("hash", F.xxhash64(*columns)).repartitionByRange(1 + rows.count() // ROWS_OF_A_TASK, *place)
+        fresh = dealt.groupBy(*columns, *place).agg(F.min("new").alias("new")).filter("new")
+        fresh.drop("new", "hash").write.mode("append").partitionBy("recorded_month").parquet(out)
 
     _run(read_stream(spark, base_dir, "attendances", max_files).writeStream.foreachBatch(write),
          f"{work}/checkpoint")

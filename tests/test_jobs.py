@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from eduspark.plans import audit, etl, warehouse
@@ -71,6 +73,17 @@ def test_attendance_upsert_stream_equals_fact(spark, small):
     assert _rows(streamed) == _rows(fact)
 
 
+def test_dedupe_stream_deals_rows_by_their_number(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_OF_A_TASK", 10)
+    rows = [{"attendance_id": str(k % 100), "recorded_at": dt.datetime(2023, 5, 1)} for k in range(150)]
+    base = folder(attendances=rows)
+    Tables(spark, base).attendances.limit(20).coalesce(1).write.mode("append").parquet(f"{base}/attendances.parquet")
+    out = jobs.run_attendance_dedupe_stream(spark, base, f"{tmp_path}/work", max_files=1)
+    found = spark.read.parquet(out)
+    assert sorted(int(r.attendance_id) for r in found.collect()) == list(range(100))
+    assert len(found.inputFiles()) > 8
+
+
 def test_dedupe_stream_keeps_distinct_rows(spark, small):
     streamed = jobs.attendance_stream_dedupe(spark, small)
     expected = Tables(spark, small).attendances.distinct().select("attendance_id", "recorded_at", "is_present")
