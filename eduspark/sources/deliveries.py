@@ -4,17 +4,31 @@ is loaded."""
 from __future__ import annotations
 
 import csv
+import io
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from hashlib import sha256
 from multiprocessing.pool import ThreadPool
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .sinks import file_system
 
-#: Files looked at side by side.
+#: Files opened side by side.
 SIDE_BY_SIDE = 16
+#: Bytes of the largest file that is looked at within a task. Larger ones are opened one
+#: by one: they are few for the size of a delivery.
+WHOLE = 1 << 25
+#: The footer of a Parquet file, whose length stands before the last four bytes, lowest
+#: byte first; of other files the first lines.
+_STRUCTURAL = f"""if(endswith(path, '.parquet'),
+    substring(content, -8 - int(conv(concat({", ".join(f"hex(substring(content, {k}, 1))" for k in (-5, -6, -7, -8))}), 16, 10))),
+    cast(substring_index(cast(content as string), '\n', 3) as binary))"""
 
 
 @dataclass
@@ -28,15 +42,23 @@ class DeliveredFile:
     findings: list[tuple[str, str]] = field(default_factory=list)
 
 
-def delivered_files(spark: SparkSession, folder: str) -> list[str]:
-    """All CSV (.csv, .txt) and Parquet files in ``folder`` and the folders below it."""
-    fs, root = file_system(spark, folder)
-    found, listed = [], fs.listFiles(root, True)
-    while listed.hasNext():
-        path = listed.next().getPath()
-        if path.getName().endswith((".csv", ".txt", ".parquet")) and not path.getName().startswith(("_", ".")):
-            found.append(path.toString())
-    return sorted(found)
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """path, length and content of all CSV (.csv, .txt) and Parquet files in ``folder``
+    and the folders below it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.where(F.col("path").rlike(r"\.(csv|txt|parquet)$"))
+
+
+@F.udf(T.StructType([T.StructField("kind", T.BinaryType()), T.StructField("empty", T.BooleanType())]))
+def _structure(path, part):
+    """A key that files with the same columns share, and whether there are no rows."""
+    if path.endswith(".parquet"):
+        footer = pq.read_metadata(pa.BufferReader(part))
+        # The first line of a printed schema names the object, not the columns.
+        columns = str(footer.schema).split("\n", 1)[1] + str((footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata"))
+        return sha256(f"parquet {columns}".encode()).digest(), footer.num_rows == 0
+    lines = io.TextIOWrapper(io.BytesIO(part), "utf-8", "replace")
+    return sha256(f"csv {lines.readline()}".encode()).digest(), not lines.readline()
 
 
 def _look_at(spark: SparkSession, path: str, name: str) -> DeliveredFile:
@@ -67,11 +89,20 @@ def judge_delivery(spark: SparkSession, folder: str, expected: list[tuple[str, s
                    name_of: Callable[[str], str] = lambda path: path.rsplit("/", 1)[-1]) -> list[DeliveredFile]:
     """Every file of ``folder`` with what differs from the ``expected`` names and
     types. ``name_of`` gives a file's name from its path."""
+    files = delivered_files(spark, folder)
+    small = (files.where(F.col("length") <= WHOLE).select("path", _structure("path", F.expr(_STRUCTURAL)).alias("s"))
+             .select("path", "s.*").collect())
+    kinds = {bytes(f.kind): f.path for f in small}
+    large = [f.path for f in files.where(F.col("length") > WHOLE).select("path").collect()]
+    # One file of each kind tells the columns of all.
     with ThreadPool(SIDE_BY_SIDE) as pool:
-        files = pool.map(lambda path: _look_at(spark, path, name_of(path)), delivered_files(spark, folder))
-    for file in files:
+        opened = pool.map(lambda path: _look_at(spark, path, name_of(path)), [*kinds.values(), *large])
+    for file in opened:
         file.findings = compare_columns(file.columns, expected)
-    return files
+    known = dict(zip(kinds, opened))
+    judged = [DeliveredFile(f.path, name_of(f.path), known[bytes(f.kind)].columns, f.empty, known[bytes(f.kind)].findings)
+              for f in small]
+    return sorted(judged + opened[len(kinds):], key=lambda file: file.path)
 
 
 def structure_findings(spark: SparkSession, files: list[DeliveredFile]) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from eduspark.operators.rules import BatchRule
 from eduspark.plans import dashboard, etl, quality
 from eduspark.plans.dashboard.text_search import SEARCHED, refresh_search_index, search_students, searchable_cells
+from eduspark.sources import deliveries
 from eduspark.sources.deliveries import judge_delivery, load_delivery, structure_findings
 from eduspark.sources.tables import Tables
 
@@ -85,6 +86,19 @@ def test_structure_of_delivered_files(spark, tmp_path):
     assert sorted(map(tuple, load_delivery(spark, found, "a string, b int").collect()), key=str) == [("x", 1), ("x", None), ("z", 3)]
 
 
+def test_one_delivered_file_of_each_kind_is_opened(spark, tmp_path, monkeypatch):
+    for k in range(4):
+        (tmp_path / f"{k}.csv").write_text("a,b\n1,x\n" if k else "a,b\n")
+        spark.createDataFrame([(k, "x")] * (k > 0), "a int, b string").coalesce(1).write.parquet(f"{tmp_path}/typed{k}")
+    opened, look_at = [], deliveries._look_at
+    monkeypatch.setattr(deliveries, "_look_at", lambda spark, path, name: opened.append(path) or look_at(spark, path, name))
+    judge = lambda: [(f.path, f.columns, f.empty, f.findings) for f in judge_delivery(spark, str(tmp_path), [("a", "string")])]
+    found = judge()
+    assert len(found) == 8 and len(opened) == 2 and sum(f[2] for f in found) == 2
+    monkeypatch.setattr(deliveries, "WHOLE", 0)
+    assert judge() == found and len(opened) == 10
+
+
 def test_duplicate_registrations(spark):
     rows = [("1", "Anna Berg", "2010-01-01"), ("R1", "ANNA BERG", "2010-01-01"), ("0", "anna berg", "2010-01-01"),
             ("2", "Anna Berg", "2010-01-02"), ("3", "Anna Berg", None), ("4", "Anna Berg", None), ("5", " ", "2010-01-01"),
