@@ -9,9 +9,9 @@ words decides: aligned words over all distinct places must reach the threshold.
 
 Equal word sequences are collapsed first. A sketch shared by very many texts
 makes no list of pairs: each text is aligned with the most typical one. Where that
-leaves several classes, the texts are sketched again by the shingles that they do
-not share with the typical one, and form new, smaller groups: two near copies that
-are both unlike it share what makes them so."""
+leaves several classes, blocks of the texts are compared within tasks: the words
+that two texts have in common, in any order, bound what an alignment can find, so
+only pairs of different classes that may be near copies are aligned."""
 
 from __future__ import annotations
 
@@ -33,12 +33,13 @@ WORDS, THRESHOLD = 5, 0.8
 SKETCHES, PICKED = 16, 2
 #: Most texts of a shared sketch that are compared in pairs.
 PAIRED = 32
+#: Words of the texts that a task holds against others at once, unless one text is longer.
+BLOCK = 1 << 20
 #: Words between two common shingles that are aligned at once.
 GAP = 1 << 14
 _SALTS = mix(np.arange(1, SKETCHES + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15))
 _SKETCH = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("n", T.IntegerType()),
                         T.StructField("sketches", T.ArrayType(T.LongType()))])
-_REST = T.StructType([T.StructField("rest", T.ArrayType(T.LongType())), T.StructField("sketches", T.ArrayType(T.LongType()))])
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -164,17 +165,62 @@ def _distance(left: pa.Array, right: pa.Array) -> pa.Array:
                     pa.float64())
 
 
-@F.arrow_udf(_REST)
-def _without_centre(rests: pa.Array, texts: pa.Array, centres: pa.Array) -> pa.Array:
-    """The shingles left of each text (at first all) without those of its centre,
-    and their sketches."""
-    left, found = [], []
-    for rest, text, centre in zip(rests, texts, centres, strict=True):
-        own = rest.values.to_numpy().view("u8") if rest.is_valid else labelled_shingles(_numbers(text))
-        own = own[~np.isin(own, labelled_shingles(_numbers(centre)))]
-        left.append(own.view("i8"))
-        found.append(sketches(own).view("i8") if len(own) else [])
-    return pa.StructArray.from_arrays([pa.array(x, pa.list_(pa.int64())) for x in (left, found)], _REST.names)
+def _bags(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Words of many texts, sorted by ``owner`` and labelled with their occurrence:
+    what two texts have in common are then equal values."""
+    order = np.lexsort((words, owner))
+    ranked = words[order]
+    new = np.concatenate([[True], (ranked[1:] != ranked[:-1]) | (owner[order][1:] != owner[order][:-1])])
+    first = np.flatnonzero(new)
+    return ranked.astype("u8") << np.uint64(32) | (np.arange(len(words)) - first[np.cumsum(new) - 1]).astype("u8")
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Links (a, b) that join the classes of a block (id, class, outer, asks, words).
+
+    Each text that ``asks`` is held against those that do not, the likeliest first.
+    A link makes two classes one, and texts of one class are not aligned. Two outer
+    texts both ask, and the one with the smaller id is heard."""
+    apart = 1 - THRESHOLD
+    lists = block["words"].combine_chunks()
+    flat, starts = lists.values.to_numpy().view("u4"), lists.offsets.to_numpy()
+    ids, classes, outer, asks = (block[c].to_numpy() for c in ("id", "class", "outer", "asks"))
+    classes, sizes, held = classes.copy(), np.diff(starts), np.flatnonzero(~asks)
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, bags = np.unique(_bags(flat[starts[0]:starts[-1]], owner), return_inverse=True)
+
+    # For each word the held texts that have it, one word after the other.
+    of_held = ~asks[owner]
+    holders = np.searchsorted(held, owner[of_held][np.argsort(bags[of_held], kind="stable")])
+    held_by = np.bincount(bags[of_held], minlength=int(bags.max(initial=-1)) + 1)
+    ends = np.cumsum(held_by)
+
+    def in_common(bag: np.ndarray) -> np.ndarray:
+        """How many words of ``bag`` each held text has."""
+        count = held_by[bag]
+        at = np.arange(count.sum()) + np.repeat(ends[bag] - np.cumsum(count), count)
+        return np.bincount(holders[at], minlength=len(held))
+
+    links = []
+    for u in np.flatnonzero(asks).tolist():
+        bag = bags[starts[u] - starts[0]:starts[u + 1] - starts[0]]
+        wanted = (classes[held] != classes[u]) & (~outer[held] | (ids[held] > ids[u]))
+        # A near copy lacks at most so many words, so it has some of the rarest.
+        lacking = int(np.ceil(apart * len(bag)))
+        rare = bag[np.argsort(held_by[bag])[:2 * lacking + 1]]
+        if not (wanted & (in_common(rare) >= len(rare) - lacking)).any():
+            continue
+        common = in_common(bag)
+        distance = 1 - common / np.maximum(sizes[u] + sizes[held] - common, 1)
+        near = np.flatnonzero(wanted & (distance <= apart))
+        near = held[near[np.argsort(distance[near], kind="stable")]]
+        while len(near):
+            x = near[0]
+            if alignment_distance(*(flat[starts[k]:starts[k + 1]].astype("u8") for k in (u, x))) <= apart:
+                links.append((ids[u], ids[x]))
+                classes[classes == classes[x]] = classes[u]
+            near = near[1:][classes[near[1:]] != classes[u]]
+    return pa.table({c: pa.array([link[k] for link in links], pa.int64()) for k, c in enumerate(("a", "b"))})
 
 
 def _with_words(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
@@ -191,18 +237,38 @@ def _aligned(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
 
 
 def _centred(members: DataFrame) -> DataFrame:
-    """``members`` (id, n, root, sketch) of the sketches that texts of several
-    classes share, with the number of sharers and the centre: the text that shares
-    its sketches with most others."""
-    shared = (members.groupBy("sketch").agg(F.count("*").alias("sharers"), F.min("root").alias("r"), F.max("root").alias("s"))
-              .where("r != s").select("sketch", "sharers"))
+    """``members`` (id, n, sketch) of the sketches that several texts share, with the
+    number of sharers and the centre: the text that shares its sketches with most
+    others."""
+    shared = members.groupBy("sketch").agg(F.count("*").alias("sharers")).where("sharers > 1")
     members = stored(members.join(shared, "sketch"), "sharing")
     renown = members.groupBy("id").agg(F.sum("sharers").alias("renown"))
-    centres = (members.join(renown, "id").groupBy("sketch").agg(F.max(F.struct("renown", "id", "n", "root")).alias("c"))
-               .select("sketch", *(F.col(f"c.{x}").alias(y) for x, y in (("id", "centre"), ("n", "centre_n"), ("root", "centre_root")))))
+    centres = (members.join(renown, "id").groupBy("sketch").agg(F.max(F.struct("renown", "id", "n")).alias("c"))
+               .select("sketch", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")))
     return stored(members.join(centres, "sketch"), "sharing")
 
 
+def _crowd_links(crowds: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Links (a, b) that join the classes of large groups (centre, id, n, class).
+
+    Each text outside the class of its centre is held against all texts of the
+    group. Both sides are dealt into parts, and each task takes one part of each."""
+    rows = crowds.select("centre", "id", "n", "class").distinct()
+    home = rows.where("id = centre").select("centre", F.col("class").alias("home"))
+    rows = stored(rows.join(home, "centre").withColumn("outer", F.expr("class != home")).drop("home"), "crowds")
+    parts = rows.groupBy("centre").agg(F.ceil(F.sum("n") * 2 / BLOCK).alias("parts"),
+                                       F.ceil(F.sum(F.expr("if(outer, n, 0)")) * 2 / BLOCK).alias("outer_parts"))
+    rows = rows.join(parts.where("outer_parts > 0"), "centre")
+    held = rows.select("centre", "id", "class", "outer", F.lit(False).alias("asks"),
+                       F.expr("pmod(xxhash64(id), parts)").alias("part"),
+                       F.expr("explode(sequence(0, outer_parts - 1))").alias("outer_part"))
+    asking = rows.where("outer").select("centre", "id", "class", "outer", F.lit(True).alias("asks"),
+                                        F.expr("explode(sequence(0, parts - 1))").alias("part"),
+                                        F.expr("pmod(xxhash64(id), outer_parts)").alias("outer_part"))
+    return stored(held.unionByName(asking).join(sequences, "id").groupBy("centre", "part", "outer_part")
+                  .applyInArrow(_block_links, "a long, b long"), "links")
+
+
 def _near_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) between the ids of different texts that are near copies.
 
@@ -210,54 +276,33 @@ def _near_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     In each group of texts that share a sketch, all are aligned with the centre.
     A text within the threshold of the centre is linked. The others may be linked
     among each other or with a linked one. In small groups the triangle inequality
-    leaves few such pairs. Large ones with several classes are divided by the
-    shingles that the centre lacks, until none is left."""
+    leaves few such pairs; large ones with several classes are compared in blocks."""
     apart = 1 - THRESHOLD
-    members = _centred(texts.select("id", "n", F.col("id").alias("root"), F.explode("sketches").alias("sketch")))
+    members = _centred(texts.select("id", "n", F.explode("sketches").alias("sketch")))
 
     wanted = members.select("id").distinct().join(texts, "id").select("id", "doc_id", "text_hash")
     same = F.expr("d.doc_id <=> w.doc_id and xxhash64(d.text) = w.text_hash")
     sequences = stored(docs.select("doc_id", "text").alias("d").join(wanted.alias("w"), same)
                        .select("id", _words("text").alias("words")).dropDuplicates(["id"]), "sequences")
-    links, rests = None, None
-    while True:
-        # Only sizes that allow twice the distance: the next step needs those, too.
-        reachable = f"least(n, centre_n) >= greatest(n, centre_n) * {1 - 2 * apart}"
-        spokes = _aligned(members.where("id != centre").where(reachable)
-                          .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), sequences)
-        near = spokes.where(F.col("distance") <= apart).select("a", "b")
-        placed = members.join(spokes, F.expr("id = a and centre = b"), "left").withColumn(
-            "d", F.expr("if(id = centre, 0, coalesce(distance, 1))"))
-        if links is None:
-            links = near
-            placed = placed.drop("root").join(components(near), F.col("id") == F.col("node"), "left").withColumn(
-                "root", F.coalesce("root", "id")).withColumn("class", F.col("root"))
-        else:
-            links = links.unionByName(near)
-            placed = placed.withColumn("class", F.when(F.col("d") <= apart, F.col("centre_root")).otherwise(F.col("root")))
-        placed = stored(placed.select("sketch", "sharers", "centre", "id", "n", "d", "root", "class"), "placed")
-
-        few = placed.where(F.col("sharers") <= PAIRED)
-        rest = few.where(F.col("d") > apart).alias("u").join(few.alias("x"), F.expr(f"""
-            u.sketch = x.sketch and u.class != x.class
-            and least(u.n, x.n) >= greatest(u.n, x.n) * {THRESHOLD}
-            and if(x.d > {apart}, u.id < x.id, u.d - x.d <= {apart})"""))
-        rest = rest.select(F.expr("u.id").alias("a"), F.expr("x.id").alias("b")).distinct()
-        links = links.unionByName(_aligned(rest, sequences).where(F.col("distance") <= apart).select("a", "b"))
-
-        many = placed.where(F.col("sharers") > PAIRED)
-        mixed = many.groupBy("sketch").agg(F.min("class").alias("r"), F.max("class").alias("s")).where("r != s")
-        # What two texts share apart from all centres is left whichever centre each is held against.
-        held = (many.where("id != centre").join(mixed, "sketch", "left_semi").groupBy(F.col("id").alias("a"), "n", "root")
-                .agg(F.max_by("centre", F.struct("sharers", "centre")).alias("b")))
-        held = (held.withColumn("rest", F.lit(None).cast("array<long>")) if rests is None else
-                held.join(rests.select(F.col("id").alias("a"), "rest"), "a"))
-        rests = stored(_with_words(held, sequences).select(
-            F.col("a").alias("id"), "n", "root", _without_centre("rest", "a_words", "b_words").alias("r"))
-            .select("id", "n", "root", "r.*"), "rests")
-        if rests.isEmpty():
-            return links
-        members = _centred(rests.select("id", "n", "root", F.explode("sketches").alias("sketch")))
+    # Only sizes that allow twice the distance: small groups need those, too.
+    reachable = f"least(n, centre_n) >= greatest(n, centre_n) * {1 - 2 * apart}"
+    spokes = _aligned(members.where("id != centre").where(reachable)
+                      .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), sequences)
+    near = spokes.where(F.col("distance") <= apart).select("a", "b")
+    roots = components(near)
+    placed = stored(members.join(spokes, F.expr("id = a and centre = b"), "left")
+                    .join(roots, F.col("id") == F.col("node"), "left")
+                    .select("sketch", "sharers", "centre", "id", "n", F.coalesce("root", "id").alias("class"),
+                            F.expr("if(id = centre, 0, coalesce(distance, 1))").alias("d")), "placed")
+
+    few = placed.where(F.col("sharers") <= PAIRED)
+    rest = few.where(F.col("d") > apart).alias("u").join(few.alias("x"), F.expr(f"""
+        u.sketch = x.sketch and u.class != x.class
+        and least(u.n, x.n) >= greatest(u.n, x.n) * {THRESHOLD}
+        and if(x.d > {apart}, u.id < x.id, u.d - x.d <= {apart})"""))
+    rest = _aligned(rest.select(F.expr("u.id").alias("a"), F.expr("x.id").alias("b")).distinct(), sequences)
+    links = near.unionByName(rest.where(F.col("distance") <= apart).select("a", "b"))
+    return links.unionByName(_crowd_links(placed.where(F.col("sharers") > PAIRED), sequences))
 
 
 def _classes(docs: DataFrame) -> DataFrame:

@@ -110,6 +110,21 @@ def test_near_copies(docs, empty, monkeypatch):
     assert near_copies.near_copy_classes(empty).count() == 0
 
 
+def test_near_copies_in_large_groups_keep_their_links(spark, monkeypatch):
+    """Made-up beginnings of three texts with one changed word each: every one is near
+    those of similar length, but not near all."""
+    monkeypatch.setattr(near_copies, "PAIRED", 1)
+    rows = []
+    for text in (0, 3, 6):
+        rng = random.Random(text)
+        for k, n in enumerate(2 * list(range(40, 81))):
+            beginning = [f"s{text}w{i}" for i in range(n)]
+            beginning[rng.randrange(n)] = f"s{text}c{k}"
+            rows.append((text * 1000 + k, " ".join(beginning)))
+    got = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {d: d // 1000 * 1000 for d, _ in rows}
+
+
 def test_alignment_of_words():
     rng = random.Random(15)
     for _ in range(300):
