table_quality_profile: repeated values are removed one column at a time

Symptom: The profile of the raw tables spilled to disk, and its large plan filled the driver.
Evidence: Distinct values were sought in rows as wide as the table, one copy per column, and whole rows were held to find duplicates. On 0.44 GB in large files, six tasks at once in a 3 GB heap, 25.8 GB of task memory was spilled, 1330 MB on disk.
Fix: Tasks hold each value with the number of its column, and whole rows as SHA-256 digests; all tables are summed up together at the end.
Effect: at 1 GB of input CPU 2419 -> 1754 s, shuffle 5.49 -> 3.86 GB, spill 0.92 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 75 -> 37 s, peak JVM execution memory of a task 917 -> 738 MB; at 6 GB of input CPU 14534 -> 8643 s, shuffle 31.73 -> 21.84 GB, spill 18.08 -> 2.92 GB, read 14.48 -> 14.48 GB, longest task 131 -> 89 s, peak JVM execution memory of a task 1644 -> 940 MB; with hot keys, at 1 GB of input CPU 2614 -> 1708 s, shuffle 5.48 -> 3.85 GB, spill 0.92 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 76 -> 34 s, peak JVM execution memory of a task 917 -> 705 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...sources.tables import Tables
@@ -10,35 +10,48 @@ from ...sources.tables import Tables
 RAW_TABLES = ["schools", "students", "teachers", "enrollments", "attendances", "assessment_results",
               "audit_events", "app_logs", "student_profiles"]
 COMPLETENESS_THRESHOLD = 0.95
+ROW = "row"
 
 
-def _profile(name: str, df: DataFrame) -> DataFrame:
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.countDistinct(F.col(c)).alias(f"_d{i}")]
-    wide = df.agg(*aggs)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_n{i}").alias("nulls"),
-                                        F.col(f"_d{i}").alias("distinct_values")) for i, c in enumerate(cols)]))
-    out = wide.crossJoin(distinct_rows).select(F.lit(name).alias("table"), "_rows", "_distinct", rows.alias("x"))
-    return out.select("table", "x.column", F.col("_rows").alias("rows"), "x.nulls",
-                      F.when(F.col("_rows") > 0, F.col("x.nulls") * 100.0 / F.col("_rows")).alias("null_pct"),
-                      "x.distinct_values", (F.col("_rows") - F.col("_distinct")).alias("duplicate_rows"),
-                      F.when(F.col("_rows") > 0,
-                             F.lit(1.0) - F.col("x.nulls") / F.col("_rows") >= COMPLETENESS_THRESHOLD)
-                       .otherwise(F.lit(True)).alias("completeness_ok"))
+def _value_counts(df: DataFrame) -> DataFrame:
+    """``n`` rows for each value of each column, and whether it is a ``value`` or null.
+    ``position`` is the column's number; whole rows stand at ``ROW``.
+
+    Tasks that remove repeated values hold each of them alone instead of in a row as wide as
+    the table, and whole rows as SHA-256 digests."""
+    names = [str(i) for i in range(len(df.columns))]
+    # Adding 0.0 turns -0.0, which is the same number, into 0.0.
+    texts = df.select(*((F.col(c) + F.lit(0.0) if kind in ("float", "double") else F.col(c)).cast("string").alias(name)
+                        for name, (c, kind) in zip(names, df.dtypes)))
+    # The lengths tell where a value ends and which are null.
+    lengths = [F.coalesce(F.octet_length(c), F.lit(-1)) for c in names]
+    rows = texts.select(F.lit(ROW).alias("position"), F.unhex(F.sha2(F.concat_ws(",", *lengths, *names), 256)).alias("value"))
+    counts = [x.groupBy("position", "value").agg(F.count("*").alias("n")).withColumn("value", F.col("value").isNotNull())
+              for x in (texts.unpivot([], names, "position", "value"), rows)]
+    return counts[0].unionByName(counts[1])
 
 
 def table_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per raw table and column: rows, nulls and null percent, distinct
     values, the table's duplicate rows and whether completeness >= 95 %."""
     t = Tables(spark, base_dir)
-    out = None
+    columns = spark.createDataFrame([(name, str(i), c) for name in RAW_TABLES for i, c in enumerate(getattr(t, name).columns)],
+                                    "table string, position string, column string")
+    counts = None
     for name in RAW_TABLES:
-        one = _profile(name, getattr(t, name))
-        out = one if out is None else out.unionByName(one)
-    return out
+        one = _value_counts(getattr(t, name)).withColumn("table", F.lit(name))
+        counts = one if counts is None else counts.unionByName(one)
+    found = counts.groupBy("table", "position").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(~F.col("value"), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count_if("value").alias("distinct_values"))
+    distinct_rows = F.max(F.when(F.col("position") == ROW, F.col("distinct_values"))).over(Window.partitionBy("table"))
+    found = found.withColumn("duplicate_rows", F.col("rows") - distinct_rows)
+    # Empty tables have no values to count.
+    return columns.join(found, ["table", "position"], "left").fillna(0).select(
+        "table", "column", "rows", "nulls", F.when(F.col("rows") > 0, F.col("nulls") * 100.0 / F.col("rows")).alias("null_pct"),
+        "distinct_values", "duplicate_rows",
+        F.when(F.col("rows") > 0, F.lit(1.0) - F.col("nulls") / F.col("rows") >= COMPLETENESS_THRESHOLD)
+         .otherwise(F.lit(True)).alias("completeness_ok"))
 
 
 def warehouse_tests(spark: SparkSession, base_dir: str) -> DataFrame:
