@@ -24,13 +24,13 @@ RESULTS = ("assessment_result_id string, load date, school_id string, month date
 SUMMARY = f"school_id string, month date, {' long, '.join(SUMS)} long, last_changed date"
 
 
-def _versions(raw: DataFrame) -> DataFrame:
-    """The last record of each result in each month of recording."""
+def _versions(raw: DataFrame, keys: list[str]) -> DataFrame:
+    """The last record for each of ``keys``, which may name the month of recording, ``load``."""
     rows = raw.withColumn("load", F.trunc("recorded_at", "month"))
     greatest = [F.col(c).desc_nulls_last() for c in (
         "recorded_at", "marks_obtained", "assessment_date", "school_id", "student_id", "max_marks")]
     percentage = grading.percentage(F.col("marks_obtained"), F.col("max_marks"))
-    return latest_per_key(rows, ["assessment_result_id", "load"], greatest).select(
+    return latest_per_key(rows, keys, greatest).select(
         "assessment_result_id", "load", "school_id", F.trunc("assessment_date", "month").alias("month"), "student_id",
         (percentage * 100).cast("long").alias("hundredths"), F.coalesce(grading.is_passed(percentage), F.lit(False)).alias("passed"))
 
@@ -67,10 +67,11 @@ def mean_of_hundredths(total: Column, n: Column) -> Column:
 def apply_loads(raw: DataFrame, results: DataFrame, summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``results`` and ``summary`` after all rows of ``raw``, load by load. Records
     older than those held change nothing, and neither do records loaded before."""
-    new = _versions(raw)
-    held = results.join(new.select("assessment_result_id").distinct(), "assessment_result_id", "left_semi")
+    held = results.join(raw.select("assessment_result_id").distinct(), "assessment_result_id", "left_semi")
     latest = held.select("assessment_result_id", F.col("load").alias("held"))
-    new = new.join(latest, "assessment_result_id", "left").where("held is null or load >= held").drop("held")
+    # The last record of all comes from the last load, so it is found without those of each load.
+    new, final = (_versions(raw, keys).join(latest, "assessment_result_id", "left").where("held is null or load >= held").drop("held")
+                  for keys in (["assessment_result_id", "load"], ["assessment_result_id"]))
     changes = _changes(new, held)
 
     # A student counts while any result of theirs is in the group.
@@ -95,7 +96,6 @@ def apply_loads(raw: DataFrame, results: DataFrame, summary: DataFrame) -> tuple
         F.coalesce(F.max(F.when(changed, F.col("load"))), F.max("last_changed")).alias("last_changed"))
     kept = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GROUP]
     untouched = summary.join(now.select(*(F.col(c).alias(f"_{c}") for c in GROUP)), kept, "left_anti")
-    final = latest_per_key(new, ["assessment_result_id"], [F.col("load").desc()])
     results = results.join(final.select("assessment_result_id"), "assessment_result_id", "left_anti").unionByName(final)
     return results, untouched.unionByName(now)
 
@@ -111,7 +111,8 @@ def load_results(spark: SparkSession, target: str, raw: DataFrame) -> DataFrame:
         results = spark.read.schema(RESULTS).parquet(f"{target}/results/{last}")
         summary = spark.read.schema(SUMMARY).parquet(f"{target}/summary/{last}")
     else:
-        results, summary = (spark.createDataFrame([], schema) for schema in (RESULTS, SUMMARY))
+        # The filter tells the planner that these are empty, so that a first load needs no joins with them.
+        results, summary = (spark.createDataFrame([], schema).where(F.lit(False)) for schema in (RESULTS, SUMMARY))
     following = f"v={(versions or [0])[-1] + 1:08d}"
     results, summary = apply_loads(raw, results, summary)
     results.write.mode("overwrite").parquet(f"{target}/results/{following}")

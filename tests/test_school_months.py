@@ -5,7 +5,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 from eduspark.plans.dashboard import school_month_summary
-from eduspark.plans.dashboard.school_months import load_results
+from eduspark.plans.dashboard.school_months import RESULTS, SUMMARY, apply_loads, load_results
 from eduspark.sources.tables import Tables
 
 
@@ -60,3 +60,24 @@ def test_loads_at_once_and_one_by_one(spark, folder, tmp_path):
 
 def test_no_results(spark, folder):
     assert school_month_summary(spark, folder()).collect() == []
+
+
+def test_results_without_id_or_time(spark, folder, tmp_path):
+    made = lambda name, month, marks: {
+        "assessment_result_id": name, "school_id": "S", "student_id": name or "x", "assessment_date": dt.date(2023, 1, 5),
+        "marks_obtained": Decimal(marks), "max_marks": 100, "recorded_at": month and dt.datetime(2023, month, 9)}
+    base = folder(assessment_results=[made("a", None, 10), made("a", 2, 40), made("a", None, 50), made("b", None, 20), made("b", None, 60),
+                                      made(None, 1, 30), made(None, 2, 70), made(None, 2, 80)])
+    raw = Tables(spark, base).assessment_results
+    for part in ("recorded_at is null or month(recorded_at) = 1", "month(recorded_at) = 2", "recorded_at is null"):
+        load_results(spark, f"{tmp_path}/kept", raw.where(part))
+    held = spark.read.parquet(f"{tmp_path}/kept/results/v=00000003").select("assessment_result_id", "load", "hundredths")
+    assert {tuple(r) for r in held.collect()} == {
+        (None, dt.date(2023, 1, 1), 3000), (None, dt.date(2023, 2, 1), 8000), ("a", dt.date(2023, 2, 1), 4000), ("b", None, 6000)}
+
+
+def test_a_first_load_deals_out_the_results_once(spark, folder):
+    nothing = (spark.createDataFrame([], schema).where("false") for schema in (RESULTS, SUMMARY))
+    results, _ = apply_loads(Tables(spark, folder()).assessment_results, *nothing)
+    plan = results._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
