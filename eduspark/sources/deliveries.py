@@ -24,6 +24,9 @@ SIDE_BY_SIDE = 16
 #: Bytes of the largest file that is looked at within a task. Larger ones are opened one
 #: by one: they are few for the size of a delivery.
 WHOLE = 1 << 25
+#: Spark's shares of a folder that one task looks through. Opening a file counts there like
+#: reading 4 MB, so a share has few files if they are small, and tasks would mostly start and end.
+SHARES = 16
 #: The footer of a Parquet file, whose length stands before the last four bytes, lowest
 #: byte first; of other files the first lines.
 _STRUCTURAL = f"""if(endswith(path, '.parquet'),
@@ -90,10 +93,11 @@ def judge_delivery(spark: SparkSession, folder: str, expected: list[tuple[str, s
     """Every file of ``folder`` with what differs from the ``expected`` names and
     types. ``name_of`` gives a file's name from its path."""
     files = delivered_files(spark, folder)
-    small = (files.where(F.col("length") <= WHOLE).select("path", _structure("path", F.expr(_STRUCTURAL)).alias("s"))
-             .select("path", "s.*").collect())
+    tasks = max(spark.sparkContext.defaultParallelism, files.select("path").rdd.getNumPartitions() // SHARES)
+    parts = files.where(F.col("length") <= WHOLE).select("path", F.expr(_STRUCTURAL).alias("part")).coalesce(tasks)
+    small = parts.select("path", _structure("path", "part").alias("s")).select("path", "s.*").collect()
     kinds = {bytes(f.kind): f.path for f in small}
-    large = [f.path for f in files.where(F.col("length") > WHOLE).select("path").collect()]
+    large = [f.path for f in files.where(F.col("length") > WHOLE).select("path").coalesce(tasks).collect()]
     # One file of each kind tells the columns of all.
     with ThreadPool(SIDE_BY_SIDE) as pool:
         opened = pool.map(lambda path: _look_at(spark, path, name_of(path)), [*kinds.values(), *large])

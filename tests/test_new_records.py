@@ -124,3 +124,21 @@ def test_attendances_find_their_enrollment(spark, folder, tmp_path):
         ("a", "1", True), ("a", "1", True), ("b", "3", True), ("c", "3", False), ("d", "4", None), ("e", None, None),
         ("f", None, None), ("g", None, None)]
     assert tuple(spark.read.parquet(f"{tmp_path}/linked/report").first()) == (8, 3)
+
+
+def test_small_delivered_files_share_tasks(spark, tmp_path):
+    for k in range(40):
+        (tmp_path / f"{k}.csv").write_text("a\n" + "1\n" * (k % 2))
+    context, setting = spark.sparkContext, "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    context.setJobGroup("judge", "delivered files")
+    try:
+        files = judge_delivery(spark, str(tmp_path), [("a", "string")])
+    finally:
+        spark.conf.set(setting, before)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {f.name: (f.empty, f.findings) for f in files} == {f"{k}.csv": (k % 2 == 0, []) for k in range(40)}
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("judge") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= context.defaultParallelism
